@@ -116,7 +116,12 @@ class PartitionedTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}) USING parquet "
             f"PARTITIONED BY (`{self.partition_column}`) LOCATION '{self.location}'"
         )
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        except Exception as err:
+            # A new location holds no folder yet: there is nothing to register.
+            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                raise
         return True
 
     def read(self) -> DataFrame:
