@@ -20,8 +20,13 @@ LF = "engagement_style = 'Lean Forward'"
 
 
 def archive_sql(day_filter: str, with_day: bool = True, with_partition: bool = False,
-                first_dates: str = FIRST_DATES, extra_filter: str = "TRUE") -> str:
-    """The archive of the plays matching ``day_filter`` (exact distinct listeners via windows)."""
+                first_dates: str = FIRST_DATES, extra_filter: str = "TRUE", plays: str = "plays",
+                load_time: str = LOAD_TIME) -> str:
+    """The archive of the plays matching ``day_filter`` (exact distinct listeners via windows).
+
+    ``plays`` may be a subquery selecting the feed rows to use; ``load_time`` an expression that
+    may refer to ``partition_date`` when ``with_partition`` is set.
+    """
     pd_col = "partition_date, " if with_partition else ""
     pd_key = "partition_date, " if with_partition else ""
     day_users = ", max(users_isrc_day) AS users_isrc_day" if with_day else ""
@@ -30,7 +35,7 @@ WITH fsd AS ({first_dates}),
 p AS (
   SELECT p.*, {SPLIT_SOURCE} AS src, f.first_stream_date,
          datediff('day', f.first_stream_date, p.stream_date) AS age
-  FROM plays p JOIN fsd f ON p.isrc = f.isrc
+  FROM {plays} p JOIN fsd f ON p.isrc = f.isrc
   WHERE {day_filter} AND datediff('day', f.first_stream_date, p.stream_date) <= 365
 ),
 w AS (
@@ -49,7 +54,7 @@ SELECT {pd_col}isrc, first_stream_date, stream_date, CAST(age AS BIGINT) AS day_
        count(DISTINCT user_id) AS users,
        max(users_isrc_day_sos) AS users_isrc_day_sos,
        max(users_isrc_day_lf) AS users_isrc_day_lf{day_users},
-       {LOAD_TIME} AS load_datetime
+       {load_time} AS load_datetime
 FROM w GROUP BY {pd_key}isrc, first_stream_date, stream_date, age, user_country_code, src
 )
 SELECT * FROM a WHERE {extra_filter}"""

@@ -23,15 +23,22 @@ def _d(x: dt.date) -> str:
     return f"DATE '{x.isoformat()}'"
 
 
-def _week(report_date: dt.date) -> str:
-    lw0, lw1 = report_date - dt.timedelta(13), report_date - dt.timedelta(7)
-    tw0 = report_date - dt.timedelta(6)
-    return (f"CASE WHEN partition_date BETWEEN {_d(lw0)} AND {_d(lw1)} THEN 'LW' "
-            f"WHEN partition_date BETWEEN {_d(tw0)} AND {_d(report_date)} THEN 'TW' END")
+def _dates(first: dt.date, last: dt.date) -> str:
+    """A CTE body listing every report date from ``first`` to ``last`` inclusive."""
+    return (f"SELECT CAST(d AS DATE) AS report_date FROM generate_series({_d(first)}, {_d(last)}, "
+            f"INTERVAL 1 DAY) AS t(d)")
 
 
-def _window(report_date: dt.date) -> str:
-    return f"partition_date BETWEEN {_d(report_date - dt.timedelta(13))} AND {_d(report_date)}"
+def _windowed(table: str, first: dt.date, last: dt.date) -> str:
+    """Rows of ``table`` joined to each report date whose fourteen days hold them, with the week."""
+    return f"""
+dates AS ({_dates(first, last)}),
+p AS (
+  SELECT dates.report_date, x.*,
+         CASE WHEN x.partition_date <= dates.report_date - 7 THEN 'LW' ELSE 'TW' END AS week
+  FROM {table} x JOIN dates
+    ON x.partition_date BETWEEN dates.report_date - 13 AND dates.report_date
+)"""
 
 
 MAIN_COUNTS = """
@@ -62,49 +69,48 @@ cat AS (
 nm AS (SELECT DISTINCT artist_id, default_name FROM artist_names)"""
 
 
-def market_rollup_ctes(report_date: dt.date = REPORT_DATE) -> str:
-    return f"""
-p AS (SELECT *, {_week(report_date)} AS week FROM plays WHERE {_window(report_date)}),
+def market_rollup_ctes(first: dt.date = REPORT_DATE, last: dt.date = REPORT_DATE) -> str:
+    return f"""{_windowed("plays", first, last)},
 m AS (
-  SELECT user_country_code AS country_code, user_country_name AS country_name,
+  SELECT report_date, user_country_code AS country_code, user_country_name AS country_name,
          user_dma_number || user_region_code AS region_dma_code, user_dma_name AS dma_name,
          isrc, week, stream_source, source_uri FROM p
   UNION ALL
-  SELECT 'XX', 'Global', '', '', isrc, week, stream_source, source_uri FROM p
+  SELECT report_date, 'XX', 'Global', '', '', isrc, week, stream_source, source_uri FROM p
   UNION ALL
-  SELECT 'EX-US', 'Global Ex-U.S.', '', '', isrc, week, stream_source, source_uri FROM p
+  SELECT report_date, 'EX-US', 'Global Ex-U.S.', '', '', isrc, week, stream_source, source_uri FROM p
   WHERE user_country_code != 'US'
 ),
 c AS (
-  SELECT {_d(report_date)} AS report_date, country_code, country_name, region_dma_code, dma_name, isrc, week,
+  SELECT report_date, country_code, country_name, region_dma_code, dma_name, isrc, week,
   {MAIN_COUNTS}
-  FROM m GROUP BY country_code, country_name, region_dma_code, dma_name, isrc, week
+  FROM m GROUP BY report_date, country_code, country_name, region_dma_code, dma_name, isrc, week
 )"""
 
 
-def postal_rollup_ctes(report_date: dt.date = REPORT_DATE) -> str:
-    return f"""
-p AS (SELECT *, {_week(report_date)} AS week FROM plays_postal WHERE {_window(report_date)}),
+def postal_rollup_ctes(first: dt.date = REPORT_DATE, last: dt.date = REPORT_DATE) -> str:
+    return f"""{_windowed("plays_postal", first, last)},
 pc AS (
   SELECT iso, postcode, min(iso2) AS iso2 FROM postcode_regions
   WHERE postcode != '' AND iso2 != '' GROUP BY iso, postcode
 ),
 m AS (
-  SELECT p.user_country_code AS country_code, p.user_country_name AS country_name,
+  SELECT p.report_date, p.user_country_code AS country_code, p.user_country_name AS country_name,
          coalesce(z.dma_id, '') || coalesce(pc.iso2, '') AS region_dma_code,
          coalesce(z.dma_name, '') AS dma_name, p.isrc, p.week, p.stream_source
   FROM p
   LEFT JOIN pc ON p.user_country_code = pc.iso AND p.user_postal_code = pc.postcode
   LEFT JOIN zip_dma z ON p.user_country_code = z.country_code AND p.user_postal_code = z.zip_code
   UNION ALL
-  SELECT 'XX', 'Global', '', '', isrc, week, stream_source FROM p
+  SELECT report_date, 'XX', 'Global', '', '', isrc, week, stream_source FROM p
   UNION ALL
-  SELECT 'EX-US', 'Global Ex-U.S.', '', '', isrc, week, stream_source FROM p WHERE user_country_code != 'US'
+  SELECT report_date, 'EX-US', 'Global Ex-U.S.', '', '', isrc, week, stream_source FROM p
+  WHERE user_country_code != 'US'
 ),
 c AS (
-  SELECT {_d(report_date)} AS report_date, country_code, country_name, region_dma_code, dma_name, isrc, week,
+  SELECT report_date, country_code, country_name, region_dma_code, dma_name, isrc, week,
   {POSTAL_COUNTS}
-  FROM m GROUP BY country_code, country_name, region_dma_code, dma_name, isrc, week
+  FROM m GROUP BY report_date, country_code, country_name, region_dma_code, dma_name, isrc, week
 )"""
 
 
@@ -125,12 +131,12 @@ POSTAL_BASE_MEASURES = ("c.streams, c.streams_collection, c.streams_playlist, c.
                         "c.streams_other, c.streams_album, c.streams_search, c.streams_radio")
 
 
-def main_base_ctes(report_date: dt.date = REPORT_DATE) -> str:
-    return f"WITH {market_rollup_ctes(report_date)},{CATALOGUE_CTES},{_base_select(MAIN_BASE_MEASURES)}"
+def main_base_ctes(first: dt.date = REPORT_DATE, last: dt.date = REPORT_DATE) -> str:
+    return f"WITH {market_rollup_ctes(first, last)},{CATALOGUE_CTES},{_base_select(MAIN_BASE_MEASURES)}"
 
 
-def postal_base_ctes(report_date: dt.date = REPORT_DATE) -> str:
-    return f"WITH {postal_rollup_ctes(report_date)},{CATALOGUE_CTES},{_base_select(POSTAL_BASE_MEASURES)}"
+def postal_base_ctes(first: dt.date = REPORT_DATE, last: dt.date = REPORT_DATE) -> str:
+    return f"WITH {postal_rollup_ctes(first, last)},{CATALOGUE_CTES},{_base_select(POSTAL_BASE_MEASURES)}"
 
 
 def _chart(base_ctes: str, sources: tuple[str, ...], regions: bool, base_filter: str = "TRUE",
@@ -138,7 +144,7 @@ def _chart(base_ctes: str, sources: tuple[str, ...], regions: bool, base_filter:
     keys = "report_date, isrc, artist_id, resource_rollup_id, track_artist, track_title, country_code, country_name"
     if regions:
         keys += ", region_dma_code, dma_name"
-    market = "country_code, region_dma_code" if regions else "country_code"
+    market = "report_date, country_code, region_dma_code" if regions else "report_date, country_code"
     measures = ["streams"] + [f"streams_{s}" for s in sources]
     sums = ",\n    ".join(
         f"CAST(sum(CASE WHEN week = 'TW' THEN {m} END) AS BIGINT) AS {m}_tw, "
@@ -219,14 +225,14 @@ e AS (
 ),
 r AS (
   SELECT *,
-    rank() OVER (PARTITION BY country_code ORDER BY streams_tw DESC NULLS LAST) AS rank_tw,
-    rank() OVER (PARTITION BY country_code ORDER BY streams_lw DESC NULLS LAST) AS rank_lw
+    rank() OVER (PARTITION BY report_date, country_code ORDER BY streams_tw DESC NULLS LAST) AS rank_tw,
+    rank() OVER (PARTITION BY report_date, country_code ORDER BY streams_lw DESC NULLS LAST) AS rank_lw
   FROM e
 ),
 t AS (SELECT *, asinh(least(rank_lw, 5000) - least(rank_tw, 5000)) AS transformed_diff FROM r),
 s AS (
-  SELECT *, avg(transformed_diff) OVER (PARTITION BY country_code) AS mean_diff,
-         stddev_samp(transformed_diff) OVER (PARTITION BY country_code) AS std_diff,
+  SELECT *, avg(transformed_diff) OVER (PARTITION BY report_date, country_code) AS mean_diff,
+         stddev_samp(transformed_diff) OVER (PARTITION BY report_date, country_code) AS std_diff,
          asinh(least(rank_tw, rank_lw)) AS divider
   FROM t
 ),
@@ -246,8 +252,8 @@ e AS (
   FROM base GROUP BY ALL
 )
 SELECT *,
-  rank() OVER (PARTITION BY country_code ORDER BY streams_tw DESC NULLS LAST) AS rank_tw,
-  rank() OVER (PARTITION BY country_code ORDER BY streams_lw DESC NULLS LAST) AS rank_lw
+  rank() OVER (PARTITION BY report_date, country_code ORDER BY streams_tw DESC NULLS LAST) AS rank_tw,
+  rank() OVER (PARTITION BY report_date, country_code ORDER BY streams_lw DESC NULLS LAST) AS rank_lw
 FROM e"""
 
 DAILY_SOURCE_COUNTS_SQL = f"""
@@ -274,3 +280,10 @@ FROM plays_postal p
 LEFT JOIN pc ON p.user_country_code = pc.iso AND p.user_postal_code = pc.postcode
 LEFT JOIN zip_dma z ON p.user_country_code = z.country_code AND p.user_postal_code = z.zip_code
 GROUP BY ALL"""
+
+BACKFILL_FIRST, BACKFILL_LAST = dt.date(2024, 3, 14), dt.date(2024, 4, 29)
+VELOCITY_BASE_BACKFILL_SQL = f"{main_base_ctes(BACKFILL_FIRST, BACKFILL_LAST)}\nSELECT * FROM base"
+TRENDING_COUNTRIES_BACKFILL_SQL = _chart(main_base_ctes(BACKFILL_FIRST, BACKFILL_LAST), MAIN_CHART_SOURCES,
+                                         regions=False)
+TRENDING_REGIONS_BACKFILL_SQL = _chart(main_base_ctes(BACKFILL_FIRST, BACKFILL_LAST), MAIN_CHART_SOURCES,
+                                       regions=True, base_filter=MAIN_REGION_FILTER)
