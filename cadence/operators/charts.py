@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import MAIN_FEED, Feed, damped, ratio
-from cadence.operators.ranking import market_moments, market_rank
+from cadence.operators.ranking import attach_to_entries, ranked_pairs, weighted_moments
 
 ENTRY_COLUMNS = ("report_date", "isrc", "artist_id", "resource_rollup_id", "track_artist", "track_title",
                  "country_code", "country_name")
@@ -44,15 +44,14 @@ def weekly_entries(base: DataFrame, measures: Sequence[str], keys: Sequence[str]
     return base.groupBy(*keys).agg(*aggs)
 
 
-def score_entries(entries: DataFrame, market: Sequence[str], rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
-    """Adds rank_tw, rank_lw (unmasked), transformed_diff and rank_adj_score per market."""
-    ranked = market_rank(entries, market, "streams_tw", "rank_tw")
-    ranked = market_rank(ranked, market, "streams_lw", "rank_lw")
+def scored_pairs(entries: DataFrame, market: Sequence[str], rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
+    """Ranks, transformed_diff and rank_adj_score per distinct (market, streams_tw, streams_lw)."""
+    pairs = ranked_pairs(entries, market)
     cap = F.lit(rank_cap)
-    ranked = ranked.withColumn(
+    pairs = pairs.withColumn(
         "transformed_diff", damped(F.least(F.col("rank_lw"), cap) - F.least(F.col("rank_tw"), cap))
     )
-    with_moments = market_moments(ranked, market, "transformed_diff", "_mean", "_std")
+    pairs = weighted_moments(pairs, market, "transformed_diff", "_n", "_mean", "_std")
     divider = damped(F.least(F.col("rank_tw"), F.col("rank_lw")))
     raw = F.when(
         (F.col("_std") != 0) & (divider != 0),
@@ -60,7 +59,13 @@ def score_entries(entries: DataFrame, market: Sequence[str], rank_cap: int = DEF
     )
     falling = (F.col("streams_tw") < F.col("streams_lw")) | (F.col("rank_tw") > F.col("rank_lw"))
     score = F.when((raw > 0) & falling, F.lit(0.0)).otherwise(raw)
-    return with_moments.withColumn("rank_adj_score", score).drop("_mean", "_std")
+    return pairs.withColumn("rank_adj_score", score).drop("_mean", "_std", "_n")
+
+
+def score_entries(entries: DataFrame, market: Sequence[str], rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
+    """Adds rank_tw, rank_lw (unmasked), transformed_diff and rank_adj_score to every entry."""
+    return attach_to_entries(entries, scored_pairs(entries, market, rank_cap), market,
+                             ["rank_tw", "rank_lw", "transformed_diff", "rank_adj_score"])
 
 
 def _chart_columns(feed: Feed, keys: Sequence[str]) -> list:
@@ -114,8 +119,7 @@ def market_ranks(base: DataFrame) -> DataFrame:
     keys = ["report_date", "country_code", "isrc", "artist_id", "resource_rollup_id", "track_artist",
             "track_title", "country_name"]
     entries = weekly_entries(base, ["streams"], keys)
-    ranked = market_rank(entries, COUNTRY_MARKET, "streams_tw", "rank_tw")
-    ranked = market_rank(ranked, COUNTRY_MARKET, "streams_lw", "rank_lw")
+    ranked = attach_to_entries(entries, ranked_pairs(entries, COUNTRY_MARKET), COUNTRY_MARKET, ["rank_tw", "rank_lw"])
     return ranked.select(*keys, "streams_tw", "streams_lw", "rank_tw", "rank_lw")
 
 

@@ -1,11 +1,14 @@
-"""Per-market ranks and moments computed without putting a whole market into one task.
+"""Per-market ranks, moments and scores computed without putting a whole market into one task.
 
 ``rank()`` over a window partitioned by market would sort every entry of a market in a single task,
 and the Global market holds the whole catalogue. A rank only depends on how many entries have a
-larger value, so the entries are first collapsed to their distinct values per market (a long-tailed
+larger value, so entries are first collapsed to their distinct (market, value) pairs (a long-tailed
 play distribution has few of them), ranked by a running count over those values, and joined back.
-The moments are ordinary grouped aggregates with partial aggregation, joined back the same way.
-All joins are null-safe because a NULL market (an unknown country) is a market of its own.
+
+The velocity score of an entry depends only on its market and its two weekly play counts, so it is
+computed once per distinct (market, streams_tw, streams_lw) combination, with weighted moments,
+and the wide entry rows are joined to the scores once. All joins are null-safe because a NULL
+market (an unknown country) and a NULL week are values of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
+def null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
     cond = None
     for c in columns:
         term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
@@ -24,36 +27,55 @@ def _null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
     return cond
 
 
-def market_rank(df: DataFrame, market: Sequence[str], value: str, rank_column: str) -> DataFrame:
-    """Adds ``rank_column`` = 1 + number of entries of the market with a strictly larger ``value``.
+def value_ranks(counts: DataFrame, market: Sequence[str], value: str, weight: str, rank_column: str) -> DataFrame:
+    """(market, value, rank): 1 + total weight of the market's strictly larger values.
 
-    Equals SQL ``rank() OVER (PARTITION BY market ORDER BY value DESC NULLS LAST)``: ties share a
-    rank and leave gaps, and NULL values tie after every non-NULL one.
+    ``counts`` holds how many entries (``weight``) have each value; NULL values rank after every
+    non-NULL one, tied, as in ``rank() OVER (ORDER BY value DESC NULLS LAST)``.
     """
     market = list(market)
-    values = df.groupBy(*market, value).agg(F.count(F.lit(1)).alias("_entries"))
+    values = counts.groupBy(*market, value).agg(F.sum(weight).alias("_entries"))
     before = Window.partitionBy(*market).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = values.select(
-        *market, value, (F.coalesce(F.sum("_entries").over(before), F.lit(0)) + 1).alias(rank_column)
+    return values.select(
+        *market, value, (F.coalesce(F.sum("_entries").over(before), F.lit(0)) + 1).cast("long").alias(rank_column)
     )
+
+
+def _attach(df: DataFrame, other: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return (
-        df.alias("e")
-        .join(ranks.alias("r"), _null_safe_on("e", "r", [*market, value]), "inner")
-        .select("e.*", F.col(f"r.{rank_column}"))
+        df.alias("l").join(other.alias("r"), null_safe_on("l", "r", keys), "inner")
+        .select("l.*", *[F.col(f"r.{c}") for c in columns])
     )
 
 
-def market_moments(df: DataFrame, market: Sequence[str], value: str, mean_column: str,
-                   std_column: str) -> DataFrame:
-    """Adds the market's mean and sample standard deviation of ``value`` to every row."""
+def ranked_pairs(entries: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Distinct (market, streams_tw, streams_lw) with their entry count and both ranks."""
     market = list(market)
-    moments = df.groupBy(*market).agg(
-        F.avg(value).alias(mean_column), F.stddev_samp(value).alias(std_column)
-    )
-    return (
-        df.alias("e")
-        .join(moments.alias("m"), _null_safe_on("e", "m", market), "inner")
-        .select("e.*", F.col(f"m.{mean_column}"), F.col(f"m.{std_column}"))
-    )
+    pairs = entries.groupBy(*market, "streams_tw", "streams_lw").agg(F.count(F.lit(1)).alias("_n"))
+    tw = value_ranks(pairs, market, "streams_tw", "_n", "rank_tw")
+    lw = value_ranks(pairs, market, "streams_lw", "_n", "rank_lw")
+    pairs = _attach(pairs, tw, [*market, "streams_tw"], ["rank_tw"])
+    return _attach(pairs, lw, [*market, "streams_lw"], ["rank_lw"])
+
+
+def weighted_moments(pairs: DataFrame, market: Sequence[str], value: str, weight: str,
+                     mean_column: str, std_column: str) -> DataFrame:
+    """Adds the market's mean and sample standard deviation of ``value``, each row counted ``weight`` times.
+
+    Two passes (mean, then squared deviations) keep the deviation exact for equal values.
+    """
+    market = list(market)
+    w, x = F.col(weight), F.col(value)
+    means = pairs.groupBy(*market).agg((F.sum(w * x) / F.sum(w)).alias(mean_column), F.sum(w).alias("_count"))
+    with_mean = _attach(pairs, means, market, [mean_column, "_count"])
+    spread = with_mean.groupBy(*market).agg(F.sum(w * (x - F.col(mean_column)) ** 2).alias("_squares"))
+    with_spread = _attach(with_mean, spread, market, ["_squares"])
+    std = F.when(F.col("_count") > 1, F.sqrt(F.col("_squares") / (F.col("_count") - 1)))
+    return with_spread.withColumn(std_column, std).drop("_count", "_squares")
+
+
+def attach_to_entries(entries: DataFrame, pairs: DataFrame, market: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Joins per-pair results back to every entry of the pair."""
+    return _attach(entries, pairs, [*market, "streams_tw", "streams_lw"], columns)

@@ -19,7 +19,7 @@ from cadence.operators.charts import DEFAULT_RANK_CAP, DEFAULT_TOP_K, trending_c
 from cadence.operators.charts import REGION_COUNTRIES
 from cadence.operators.postal import velocity_base_postal
 from cadence.operators.velocity import velocity_base
-from cadence.sources.storage import PartitionedTable, new_location, schema_of, unique_name
+from cadence.sources.storage import PartitionedTable, new_location, schema_of, unique_name, work_root
 from cadence.sources.tables import InputTables
 
 
@@ -126,9 +126,12 @@ def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike
                    rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
     """Rebuilds the country or region chart of every report date in [start, end) and stores it.
 
-    Ranks, moments and the top-k cut are taken per report date and market, never across dates.
+    Ranks, moments and the top-k cut are taken per report date and market, never across dates. The
+    base of the range is checkpointed to the shared folder first: the chart reads it several times
+    (entries, their rank pairs, the join back), and a checkpoint computes it once and cuts lineage.
     """
-    base = build_base(inputs, feed, start=start, end=end)
+    work_root(table.spark)
+    base = build_base(inputs, feed, start=start, end=end).checkpoint(eager=True)
     chart = region_chart(base, feed, top_k, rank_cap) if regions else country_chart(base, feed, top_k, rank_cap)
     table.overwrite_partitions(chart, report_dates(start, end))
     return table.read()
