@@ -143,7 +143,15 @@ class PartitionedTable:
         return values
 
     def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c).cast(self.schema[c].dataType) for c in self._stored_order])
+        """Rows in stored column order, rebalanced by partition value.
+
+        Without the rebalance every task would write one file per partition value it holds; with it,
+        each value's rows are hashed to one writer, which adaptive execution splits when the value is
+        large. The writer count is the session's shuffle partition count, so writers stay parallel.
+        """
+        rows = df.select(*[F.col(c).cast(self.schema[c].dataType) for c in self._stored_order])
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.hint("rebalance", writers, self.partition_column)
 
     def overwrite_partitions(self, df: DataFrame, requested: Iterable | None = None) -> None:
         """Replaces every partition present in ``df`` and leaves all others.
