@@ -34,3 +34,11 @@ def test_no_python_evaluation_in_reports(spark, tiny):
                archive_runs.archive_daily(spark, tiny), archive_runs.distinct_listeners(spark, tiny)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_listener_counts_shuffle_by_listener_first(spark, tiny):
+    """The first shuffle of the distinct counts is keyed by the listener, never by the track alone."""
+    text = final_plan(archive_runs.distinct_listeners(spark, tiny))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and any("user_id" in line for line in exchanges)
+    assert "collect_set" not in text and "Window" not in text
