@@ -21,7 +21,7 @@ LF = "engagement_style = 'Lean Forward'"
 
 def archive_sql(day_filter: str, with_day: bool = True, with_partition: bool = False,
                 first_dates: str = FIRST_DATES, extra_filter: str = "TRUE", plays: str = "plays",
-                load_time: str = LOAD_TIME) -> str:
+                load_time: str = LOAD_TIME, horizon: int = 365) -> str:
     """The archive of the plays matching ``day_filter`` (exact distinct listeners via windows).
 
     ``plays`` may be a subquery selecting the feed rows to use; ``load_time`` an expression that
@@ -36,7 +36,7 @@ p AS (
   SELECT p.*, {SPLIT_SOURCE} AS src, f.first_stream_date,
          datediff('day', f.first_stream_date, p.stream_date) AS age
   FROM {plays} p JOIN fsd f ON p.isrc = f.isrc
-  WHERE {day_filter} AND datediff('day', f.first_stream_date, p.stream_date) <= 365
+  WHERE {day_filter} AND datediff('day', f.first_stream_date, p.stream_date) <= {horizon}
 ),
 w AS (
   SELECT *,

@@ -8,6 +8,7 @@ fanned out to report dates, and ranked per (report date, market).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from cadence.sources.storage import PartitionedTable, new_location, schema_of, u
 from cadence.sources.tables import InputTables
 
 
-def report_dates(start: DateLike, end: DateLike) -> list:
-    """Every date in [start, end)."""
-    import datetime as dt
+def _day(value: DateLike) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
 
-    s = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    e = dt.date.fromisoformat(end) if isinstance(end, str) else end
+def report_dates(start: DateLike, end: DateLike) -> list[dt.date]:
+    """Every date in [start, end)."""
+    s, e = _day(start), _day(end)
     return [s + dt.timedelta(days=i) for i in range((e - s).days)]
 
 
@@ -103,9 +105,8 @@ def daily_velocity_charts(spark: SparkSession, inputs: InputTables, tables: Char
         tables.regions.overwrite_partitions(region_chart(stored, feed, top_k, rank_cap), [report_date])
     else:
         for t in (tables.countries, tables.regions):
-            t.ensure()
-            if report_date in [str(p) for p in t.partitions()]:
-                t.clear_partition(report_date)
+            if _day(report_date) in t.partitions():
+                t.clear_partition(_day(report_date))
     day = F.col("report_date") == d
     return ChartRun(report_date, ready, tables.countries.read().where(day), tables.regions.read().where(day), stored)
 

@@ -118,3 +118,17 @@ def test_watermark_load_appends_once(spark, tiny):
     assert dest.read().count() == plays.count()
     blocked = load_jobs.incremental_watermark_load(plays, dest, "2024-04-01 00:00:00")
     assert not blocked.appended and blocked.backoff
+
+
+def test_daily_charts_not_ready_without_base_rows(spark, tiny):
+    from cadence.functions.columns import MAIN_FEED
+    from cadence.plans import velocity_jobs
+
+    inputs = InputTables(spark, tiny)
+    tables = velocity_jobs.ChartTables.create(spark, inputs, MAIN_FEED)
+    ready = velocity_jobs.daily_velocity_charts(spark, inputs, tables, "2024-04-28")
+    assert ready.ready and not ready.countries.isEmpty()
+    empty = velocity_jobs.daily_velocity_charts(spark, inputs, tables, "2023-01-01")
+    assert not empty.ready and empty.countries.isEmpty() and empty.regions.isEmpty()
+    again = velocity_jobs.daily_velocity_charts(spark, inputs, tables, "2024-04-28")
+    assert again.countries.count() == ready.countries.count()
