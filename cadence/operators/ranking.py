@@ -2,13 +2,14 @@
 
 ``rank()`` over a window partitioned by market would sort every entry of a market in a single task,
 and the Global market holds the whole catalogue. A rank only depends on how many entries have a
-larger value, so entries are first collapsed to their distinct (market, value) pairs (a long-tailed
-play distribution has few of them), ranked by a running count over those values, and joined back.
+larger value, so entries are first collapsed to their distinct (market, this week, last week) pairs
+(a long-tailed play distribution has few of them), ranked by running counts over those pairs, and
+joined back.
 
 The velocity score of an entry depends only on its market and its two weekly play counts, so it is
-computed once per distinct (market, streams_tw, streams_lw) combination, with weighted moments,
-and the wide entry rows are joined to the scores once. All joins are null-safe because a NULL
-market (an unknown country) and a NULL week are values of their own.
+computed once per distinct (market, streams_tw, streams_lw) combination, with weighted running sums
+and moments over those pairs, and the wide entry rows are joined to the scores once. The join is
+null-safe because a NULL market (an unknown country) and a NULL week are values of their own.
 """
 
 from __future__ import annotations
@@ -27,22 +28,6 @@ def null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
     return cond
 
 
-def value_ranks(counts: DataFrame, market: Sequence[str], value: str, weight: str, rank_column: str) -> DataFrame:
-    """(market, value, rank): 1 + total weight of the market's strictly larger values.
-
-    ``counts`` holds how many entries (``weight``) have each value; NULL values rank after every
-    non-NULL one, tied, as in ``rank() OVER (ORDER BY value DESC NULLS LAST)``.
-    """
-    market = list(market)
-    values = counts.groupBy(*market, value).agg(F.sum(weight).alias("_entries"))
-    before = Window.partitionBy(*market).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return values.select(
-        *market, value, (F.coalesce(F.sum("_entries").over(before), F.lit(0)) + 1).cast("long").alias(rank_column)
-    )
-
-
 def _attach(df: DataFrame, other: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return (
         df.alias("l").join(other.alias("r"), null_safe_on("l", "r", keys), "inner")
@@ -50,28 +35,40 @@ def _attach(df: DataFrame, other: DataFrame, keys: Sequence[str], columns: Seque
     )
 
 
+def _rank(market: Sequence[str], value: str, weight: str) -> Column:
+    """1 + weight of the market's strictly larger values, over rows holding one value each per weight."""
+    upto = Window.partitionBy(*market).orderBy(F.col(value).desc_nulls_last()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    same = Window.partitionBy(*market, value)
+    return (F.sum(weight).over(upto) - F.sum(weight).over(same) + 1).cast("long")
+
+
 def ranked_pairs(entries: DataFrame, market: Sequence[str]) -> DataFrame:
-    """Distinct (market, streams_tw, streams_lw) with their entry count and both ranks."""
+    """Distinct (market, streams_tw, streams_lw) with their entry count and both ranks.
+
+    Both ranks are running sums over the market's pairs, so the pairs are shuffled once, by market;
+    a market's pairs are bounded by its distinct (this week, last week) play combinations, not by
+    its entry count.
+    """
     market = list(market)
     pairs = entries.groupBy(*market, "streams_tw", "streams_lw").agg(F.count(F.lit(1)).alias("_n"))
-    tw = value_ranks(pairs, market, "streams_tw", "_n", "rank_tw")
-    lw = value_ranks(pairs, market, "streams_lw", "_n", "rank_lw")
-    pairs = _attach(pairs, tw, [*market, "streams_tw"], ["rank_tw"])
-    return _attach(pairs, lw, [*market, "streams_lw"], ["rank_lw"])
+    return pairs.select("*", _rank(market, "streams_tw", "_n").alias("rank_tw"),
+                        _rank(market, "streams_lw", "_n").alias("rank_lw"))
 
 
 def weighted_moments(pairs: DataFrame, market: Sequence[str], value: str, weight: str,
                      mean_column: str, std_column: str) -> DataFrame:
     """Adds the market's mean and sample standard deviation of ``value``, each row counted ``weight`` times.
 
-    Two passes (mean, then squared deviations) keep the deviation exact for equal values.
+    Two passes (mean, then squared deviations) keep the deviation exact for equal values. Both are
+    windows over the market, which the pairs are already partitioned by.
     """
-    market = list(market)
+    whole = Window.partitionBy(*market)
     w, x = F.col(weight), F.col(value)
-    means = pairs.groupBy(*market).agg((F.sum(w * x) / F.sum(w)).alias(mean_column), F.sum(w).alias("_count"))
-    with_mean = _attach(pairs, means, market, [mean_column, "_count"])
-    spread = with_mean.groupBy(*market).agg(F.sum(w * (x - F.col(mean_column)) ** 2).alias("_squares"))
-    with_spread = _attach(with_mean, spread, market, ["_squares"])
+    with_mean = pairs.withColumn("_count", F.sum(w).over(whole)).withColumn(
+        mean_column, F.sum(w * x).over(whole) / F.col("_count"))
+    with_spread = with_mean.withColumn("_squares", F.sum(w * (x - F.col(mean_column)) ** 2).over(whole))
     std = F.when(F.col("_count") > 1, F.sqrt(F.col("_squares") / (F.col("_count") - 1)))
     return with_spread.withColumn(std_column, std).drop("_count", "_squares")
 
