@@ -287,3 +287,12 @@ TRENDING_COUNTRIES_BACKFILL_SQL = _chart(main_base_ctes(BACKFILL_FIRST, BACKFILL
                                          regions=False)
 TRENDING_REGIONS_BACKFILL_SQL = _chart(main_base_ctes(BACKFILL_FIRST, BACKFILL_LAST), MAIN_CHART_SOURCES,
                                        regions=True, base_filter=MAIN_REGION_FILTER)
+
+TABLE_ROW_COUNTS_SQL = f"""
+SELECT 'velocity_base' AS table_name, count(*) AS row_count FROM ({VELOCITY_BASE_SQL})
+UNION ALL SELECT 'trending_regions', count(*) FROM ({TRENDING_REGIONS_SQL})
+UNION ALL SELECT 'trending_countries', count(*) FROM ({TRENDING_COUNTRIES_SQL})"""
+
+RANK_TIES_SQL = f"""
+SELECT country_code, rank_lw, streams_lw, count(*) AS entries FROM ({TRENDING_COUNTRIES_SQL})
+GROUP BY country_code, rank_lw, streams_lw HAVING count(*) > 1"""

@@ -47,6 +47,8 @@ PAIRS = {
     "write_shard": (archive_runs.write_shard, archive_sql.WRITE_SHARD_SQL),
     "run_query": (archive_runs.run_query, archive_sql.RUN_QUERY_SQL),
     "daily_velocity_charts": (chart_runs.daily_velocity_charts, chart_sql.TRENDING_COUNTRIES_SQL),
+    "table_row_counts": (archive_runs.table_row_counts, chart_sql.TABLE_ROW_COUNTS_SQL),
+    "rank_ties": (archive_runs.rank_ties, chart_sql.RANK_TIES_SQL),
 }
 
 
