@@ -68,7 +68,7 @@ def score_entries(entries: DataFrame, market: Sequence[str], rank_cap: int = DEF
                              ["rank_tw", "rank_lw", "transformed_diff", "rank_adj_score"])
 
 
-def _chart_columns(feed: Feed, keys: Sequence[str]) -> list:
+def _chart_columns(feed: Feed, keys: Sequence[str], invert_rank_change: bool = False) -> list:
     cols = [F.col(k) for k in keys]
     streams_change = F.col("streams_tw") - F.col("streams_lw")
     cols += [F.col("streams_tw"), F.col("streams_lw"), streams_change.alias("streams_change")]
@@ -85,24 +85,28 @@ def _chart_columns(feed: Feed, keys: Sequence[str]) -> list:
     cols += [
         F.col("rank_tw"),
         F.when(has_lw, F.col("rank_lw")).alias("rank_lw"),
-        F.when(has_lw, F.col("rank_lw") - F.col("rank_tw")).alias("rank_change"),
+        F.when(has_lw, (F.col("rank_tw") - F.col("rank_lw")) if invert_rank_change
+               else (F.col("rank_lw") - F.col("rank_tw"))).alias("rank_change"),
         F.col("rank_adj_score"),
     ]
     return cols
 
 
 def trending_chart(base: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False,
-                   top_k: int = DEFAULT_TOP_K, rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
+                   top_k: int = DEFAULT_TOP_K, rank_cap: int = DEFAULT_RANK_CAP,
+                   invert_rank_change: bool = False) -> DataFrame:
     """The country (or, with ``regions``, the region) chart of every report date in ``base``.
 
     Entries are summed over the finer market levels; a market is a (report date, country) or a
-    (report date, country, region). Keeps ``rank_tw <= top_k``, ties included.
+    (report date, country, region). Keeps ``rank_tw <= top_k``, ties included. ``rank_change`` is
+    ``rank_lw - rank_tw`` (positive means climbing); ``invert_rank_change`` gives the opposite sign
+    for consumers that expect ``rank_tw - rank_lw``.
     """
     keys = list(ENTRY_COLUMNS) + (list(REGION_COLUMNS) if regions else [])
     market = REGION_MARKET if regions else COUNTRY_MARKET
     measures = ["streams"] + [f"streams_{m}" for m in feed.chart_order]
     scored = score_entries(weekly_entries(base, measures, keys), market, rank_cap)
-    return scored.where(F.col("rank_tw") <= top_k).select(*_chart_columns(feed, keys))
+    return scored.where(F.col("rank_tw") <= top_k).select(*_chart_columns(feed, keys, invert_rank_change))
 
 
 def velocity_scores(base: DataFrame, rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:

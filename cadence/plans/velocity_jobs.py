@@ -122,6 +122,19 @@ def base_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike,
     return table.read()
 
 
+def refresh_report_dates(inputs: InputTables, table: PartitionedTable, dates, feed: Feed = MAIN_FEED) -> DataFrame:
+    """Rebuilds the stored base of the listed report dates only; an empty list changes nothing.
+
+    The plays are read once for the span of the listed dates, and only the listed dates are kept
+    and written; every other stored date is left as it was.
+    """
+    days = sorted({_day(d) for d in dates})
+    if days:
+        base = build_base(inputs, feed, start=days[0], end=days[-1] + dt.timedelta(days=1))
+        table.overwrite_partitions(base.where(F.col("report_date").isin(days)), days)
+    return table.read()
+
+
 def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike, end: DateLike,
                    feed: Feed = MAIN_FEED, regions: bool = False, top_k: int = DEFAULT_TOP_K,
                    rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:

@@ -96,3 +96,9 @@ def test_null_country_is_one_market(spark):
     b = base_rows(spark, {"C": (5, 5)}, country="GB")
     out = trending_chart(a.unionByName(b), MAIN_FEED).where(F.col("country_code").isNull()).collect()
     assert sorted(r.rank_tw for r in out) == [1, 2]
+
+
+def test_inverted_rank_change(spark):
+    out = trending_chart(base_rows(spark, GOLDEN), MAIN_FEED, invert_rank_change=True)
+    got = {r.isrc: r.rank_change for r in out.collect()}
+    assert got == {t: (None if e[2] is None else -e[2]) for t, e in EXPECTED.items()}

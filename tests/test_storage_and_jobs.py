@@ -132,3 +132,18 @@ def test_daily_charts_not_ready_without_base_rows(spark, tiny):
     assert not empty.ready and empty.countries.isEmpty() and empty.regions.isEmpty()
     again = velocity_jobs.daily_velocity_charts(spark, inputs, tables, "2024-04-28")
     assert again.countries.count() == ready.countries.count()
+
+
+def test_refresh_of_listed_report_dates(spark, tiny):
+    from cadence.functions.columns import MAIN_FEED
+    from cadence.plans import velocity_jobs
+
+    inputs = InputTables(spark, tiny)
+    table = velocity_jobs.base_table(spark, inputs, MAIN_FEED, "base")
+    velocity_jobs.base_backfill(inputs, table, "2024-04-20", "2024-04-23")
+    before = [tuple(r) for r in table.read().collect()]
+    velocity_jobs.refresh_report_dates(inputs, table, ["2024-04-21"])
+    assert compare_rows([tuple(r) for r in table.read().collect()], before) is None
+    one = velocity_jobs.build_base(inputs, MAIN_FEED, report_date="2024-04-21")
+    stored = table.read().where(F.col("report_date") == F.to_date(F.lit("2024-04-21")))
+    assert compare_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in one.collect()]) is None
