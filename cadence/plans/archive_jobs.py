@@ -67,24 +67,36 @@ def replace_first_dates(table: FlatTable, history: DataFrame, products: DataFram
     return table.replace(dates)
 
 
+def _rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampLike, horizon: int,
+          reduced: bool) -> DataFrame:
+    """Archive rows; the reduced form skips the per-day distinct count and stores it as NULL."""
+    rows = archive_rows(plays, first_dates, load_time, horizon, with_day_listeners=not reduced)
+    if reduced:
+        rows = rows.withColumn("users_isrc_day", F.lit(None).cast("long"))
+    return rows
+
+
 def archive_backfill(plays: DataFrame, first_dates: DataFrame, table: PartitionedTable, start: DateLike,
-                     end: DateLike, load_time: TimestampLike, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+                     end: DateLike, load_time: TimestampLike, horizon: int = DEFAULT_HORIZON,
+                     reduced: bool = False) -> DataFrame:
     """Rebuilds every ingestion day in [start, end) and replaces those day partitions.
 
     A requested day that yields no rows is cleared; days outside the range are untouched. Rerunning
     the same range after a stop rewrites each day once, so nothing is lost or duplicated.
+    ``reduced`` is the cheaper fallback without the per-day distinct listener count.
     """
     e = dt.date.fromisoformat(end) if isinstance(end, str) else end
-    rows = archive_rows(ingestion_days(plays, start, e - dt.timedelta(days=1)), first_dates, load_time, horizon)
+    rows = _rows(ingestion_days(plays, start, e - dt.timedelta(days=1)), first_dates, load_time, horizon, reduced)
     table.overwrite_partitions(rows, days_between(start, end))
     return table.read()
 
 
 def refresh_partitions(plays: DataFrame, first_dates: DataFrame, table: PartitionedTable,
-                       days: Sequence[DateLike], load_time: TimestampLike, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+                       days: Sequence[DateLike], load_time: TimestampLike, horizon: int = DEFAULT_HORIZON,
+                       reduced: bool = False) -> DataFrame:
     """Rebuilds only the listed days; an empty list changes nothing."""
     if days:
-        rows = archive_rows(ingestion_days(plays, days=days), first_dates, load_time, horizon)
+        rows = _rows(ingestion_days(plays, days=days), first_dates, load_time, horizon, reduced)
         table.overwrite_partitions(rows, days)
     return table.read()
 
@@ -92,10 +104,10 @@ def refresh_partitions(plays: DataFrame, first_dates: DataFrame, table: Partitio
 def archive_age_copy(archive: DataFrame, table: PartitionedTable, low: int = 0, high: int = DEFAULT_HORIZON) -> DataFrame:
     """Replaces the age-partitioned copy with the archive rows of ages ``low``..``high``.
 
-    One scan of the archive; the rebalance hint lets adaptive execution split large ages and merge
-    small ones into files of a reasonable size.
+    One scan of the archive; the partitioned write rebalances rows by age, so adaptive execution
+    splits large ages and each age lands in few files.
     """
-    rows = archive.where(F.col(AGE).between(low, high)).hint("rebalance", AGE)
+    rows = archive.where(F.col(AGE).between(low, high))
     table.replace_all(rows)
     return table.read()
 

@@ -147,3 +147,17 @@ def test_refresh_of_listed_report_dates(spark, tiny):
     one = velocity_jobs.build_base(inputs, MAIN_FEED, report_date="2024-04-21")
     stored = table.read().where(F.col("report_date") == F.to_date(F.lit("2024-04-21")))
     assert compare_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in one.collect()]) is None
+
+
+def test_reduced_backfill_leaves_only_the_day_count_empty(spark, tiny):
+    t = InputTables(spark, tiny)
+    first = first_stream_dates(t.track_history)
+    full = archive_jobs.ArchiveTables.create(spark, t).by_date
+    cheap = archive_jobs.ArchiveTables.create(spark, t).by_date
+    archive_jobs.archive_backfill(t.plays, first, full, "2024-03-01", "2024-03-03", "2024-05-01 00:00:00")
+    archive_jobs.archive_backfill(t.plays, first, cheap, "2024-03-01", "2024-03-03", "2024-05-01 00:00:00",
+                                  reduced=True)
+    assert cheap.read().where(F.col("users_isrc_day").isNotNull()).isEmpty()
+    cols = [c for c in archive_jobs.STORED_COLUMNS if c != "users_isrc_day"]
+    assert compare_rows([tuple(r) for r in cheap.read().select(cols).collect()],
+                        [tuple(r) for r in full.read().select(cols).collect()]) is None
