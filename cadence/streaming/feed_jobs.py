@@ -105,7 +105,7 @@ def archive_stream_refresh(spark: SparkSession, stream: DataFrame, first_dates:
     def handle(batch: DataFrame, batch_id: int) -> None:
         days, rows = merge_into_mirror(mirror, batch, batch_id)
         if days:
-            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ") + "Z"
             archive.overwrite_partitions(archive_rows(rows.drop(BATCH), first_dates, F.lit(stamp).cast("timestamp")),
                                          days)
 
