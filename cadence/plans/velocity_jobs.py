@@ -135,6 +135,14 @@ def refresh_report_dates(inputs: InputTables, table: PartitionedTable, dates, fe
     return table.read()
 
 
+def _dates_with_rows(base: DataFrame, regions: bool, feed: Feed) -> list[dt.date]:
+    """Report dates whose chart has rows: every market with an entry has a rank-1 entry."""
+    if regions:
+        base = valid_regions(base, REGION_COUNTRIES if feed is MAIN_FEED else None)
+    # One value per report date: small whatever the base size.
+    return [r[0] for r in base.select("report_date").distinct().collect()]
+
+
 def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike, end: DateLike,
                    feed: Feed = MAIN_FEED, regions: bool = False, top_k: int = DEFAULT_TOP_K,
                    rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
@@ -147,7 +155,7 @@ def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike
     work_root(table.spark)
     base = build_base(inputs, feed, start=start, end=end).checkpoint(eager=True)
     chart = region_chart(base, feed, top_k, rank_cap) if regions else country_chart(base, feed, top_k, rank_cap)
-    table.overwrite_partitions(chart, report_dates(start, end))
+    table.overwrite_partitions(chart, report_dates(start, end), _dates_with_rows(base, regions, feed))
     return table.read()
 
 

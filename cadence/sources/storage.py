@@ -153,12 +153,14 @@ class PartitionedTable:
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return rows.hint("rebalance", writers, self.partition_column)
 
-    def overwrite_partitions(self, df: DataFrame, requested: Iterable | None = None) -> None:
+    def overwrite_partitions(self, df: DataFrame, requested: Iterable | None = None,
+                             produced: Iterable | None = None) -> None:
         """Replaces every partition present in ``df`` and leaves all others.
 
         With ``requested``, each requested partition that exists but receives no rows is cleared,
         so a rebuilt day that became empty does not keep its old rows. Finding those days needs the
-        new rows' partition values, so the rows are checkpointed to the shared folder first.
+        new rows' partition values: a caller that knows them passes ``produced``; otherwise the rows
+        are checkpointed to the shared folder first and their values read back.
         """
         self.ensure()
         requested = None if requested is None else {_normalise(v) for v in requested}
@@ -166,11 +168,13 @@ class PartitionedTable:
         if requested:
             stale = requested & {_normalise(v) for v in self.partitions()}
         rows = self._conform(df)
-        if stale:
+        if stale and produced is not None:
+            stale -= {_normalise(v) for v in produced}
+        elif stale:
             work_root(self.spark)
             rows = rows.checkpoint(eager=True)
-            produced = {_normalise(r[0]) for r in rows.select(self.partition_column).distinct().collect()}
-            stale -= produced
+            values = {_normalise(r[0]) for r in rows.select(self.partition_column).distinct().collect()}
+            stale -= values
         with dynamic_partition_overwrite(self.spark):
             rows.write.insertInto(self.name, overwrite=True)
         for value in sorted(stale):

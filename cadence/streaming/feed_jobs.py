@@ -137,7 +137,8 @@ def delivery_triggered_charts(spark: SparkSession, stream: DataFrame, resources:
         end = affected[-1] + dt.timedelta(days=1)
         base = velocity_base(plays, resources, artist_names, start=affected[0], end=end)
         base = base.where(F.col("report_date").isin(affected)).checkpoint(eager=True)
-        charts.overwrite_partitions(country_chart(base, MAIN_FEED, top_k, rank_cap), affected)
+        produced = [r[0] for r in base.select("report_date").distinct().collect()]
+        charts.overwrite_partitions(country_chart(base, MAIN_FEED, top_k, rank_cap), affected, produced)
 
     return StreamRun(_start(stream, handle, checkpoint, spark, "chart_stream"), charts)
 
