@@ -95,7 +95,7 @@ class Chain:
         digits = DIGITS.sub("", text)
         count = len(digits)
         out = [f"words {end - first}", f"before {self._before[first]}" if count else "before",
-               "digits " + ("0" if not count else "1-7" if count < 8 else "8-12" if count < 13 else "13-15" if count < 16 else "16-19" if count < 20 else "20+"),
+               "digits " + ("0" if not count else "1-3" if count < 4 else "4-7" if count < 8 else "8-12" if count < 13 else "13-15" if count < 16 else "16-19" if count < 20 else "20+"),
                "letters " + ("none" if not any(c.isalpha() for c in text) else "upper" if text.isupper() else "some")]
         run = max(map(len, RUN.findall(text)), default=0)
         out.append("run " + ("short" if run < 8 else "8-15" if run < 16 else "16+") + (" with digits" if count else ""))
@@ -106,9 +106,7 @@ class Chain:
         if text.startswith("+") or self.text[self.words[first][0]] == "+":
             out.append("plus")
         if count and re.fullmatch(r"[\s().+0-9-]+", text):
-            out.append("numeric" + (" luhn" if count >= 13 and passes_luhn(digits) else ""))
-            if text.count(".") == 3:
-                out.append("four parts")
+            out.append(f"numeric with {min(text.count('.'), 4)} dots" + (", checked" if count >= 13 and passes_luhn(digits) else ""))
         return out
 
 
