@@ -99,8 +99,7 @@ class Chain:
                "letters " + ("none" if not any(c.isalpha() for c in text) else "upper" if text.isupper() else "some")]
         run = max(map(len, RUN.findall(text)), default=0)
         out.append("run " + ("short" if run < 8 else "8-15" if run < 16 else "16+") + (" with digits" if count else ""))
-        if "@" in text:
-            out.append("mail" if MAIL_HOST.search(text, text.find("@") + 1) else "at")
+        out.append("no at sign" if "@" not in text else "mail" if MAIL_HOST.search(text, text.find("@") + 1) else "at sign")
         if re.search(r"[=:]", text):
             out.append("assignment")
         if text.startswith("+") or self.text[self.words[first][0]] == "+":
