@@ -38,6 +38,13 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, lis
     return df.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it where ``df`` has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def text_steps(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """(first row, texts as UTF-8) of runs of rows with about STEP_CHARS together; null is empty."""
     texts, first, size = [], 0, 0

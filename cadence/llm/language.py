@@ -111,8 +111,8 @@ def word_scores(points: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, n
     """First code point of each word, its length, and its score in each language."""
     space = (points == 32) | ((points >= 9) & (points <= 13))
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
-    if not len(starts):
-        return starts, starts, np.zeros((0, len(model.languages)), np.float32)
+    if not len(starts) or not model.languages:
+        return starts, np.ones_like(starts), np.zeros((0, len(model.languages)), np.float32)
     lengths = np.flatnonzero(space & ~np.concatenate([[True], space[:-1]])) - starts
     triples = _triples(points)
     scores = np.stack([np.add.reduceat(np.where(space, np.float32(0), column[triples]), starts)

@@ -135,7 +135,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Data
     """
     groups = near_copy_groups(docs, shingle, radius)
     kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
