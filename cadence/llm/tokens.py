@@ -1,11 +1,12 @@
-"""Tokenizing whole texts by parts: each distinct stretch between spaces is encoded once and remembered."""
+"""Tokenizing whole texts by parts: each distinct piece, or stretch between spaces, is encoded once and remembered."""
 
 from __future__ import annotations
 
 import json
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +21,12 @@ SEPARATOR = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile(r"[\t-\r !-~À-ÖØ-öø-ɏ]*")
 PLAIN_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
-PLAIN_PIECE = re.compile(rf"{SHORT_FORMS}| ?[{PLAIN_LETTER}]+| ?[0-9]+| ?[^\s{PLAIN_LETTER}0-9]+|\s+(?!\S)|\s+")
-PLAIN_WORD_PIECE = re.compile(rf"{SHORT_FORMS}|[{PLAIN_LETTER}]+|[0-9]|[^\s{PLAIN_LETTER}0-9]+")
+PLAIN_PIECE = re.compile(rf" ?[{PLAIN_LETTER}]+| ?[0-9]+|{SHORT_FORMS}| ?[^\s{PLAIN_LETTER}0-9]+|\s+(?!\S)|\s+")
+PLAIN_WORD_PIECE = re.compile(rf"[{PLAIN_LETTER}]+|[0-9]|{SHORT_FORMS}|[^\s{PLAIN_LETTER}0-9]+")
+#: Pieces that each process remembers, about 200 bytes apiece.
+MOST_PIECES = 750_000
+#: Characters of a text from which on its pieces aren't listed all at once.
+LONG_TEXT = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -39,10 +44,18 @@ def byte_level(piece: str) -> str:
     return piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_LETTERS)
 
 
+def pieces_of(pattern: re.Pattern[str], text: str) -> Iterable[str]:
+    return pattern.findall(text) if len(text) < LONG_TEXT else (found[0] for found in pattern.finditer(text))
+
+
+def packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class Remembered(dict):
     """Encodings by text, made when first asked for. Starts anew when full; long keys aren't kept."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 500_000, longest: int = 60):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 200_000, longest: int = 60):
         super().__init__()
         self.encode, self.most, self.longest = encode, most, longest
 
@@ -64,7 +77,7 @@ class ByteLevelTexts:
 
     def __init__(self, encode_piece: Callable[[str], list[int]], split: Callable[[str], list[str]], special: dict[str, int]):
         self._piece, self._split = encode_piece, split
-        self._pieces = Remembered(lambda piece: np.array(encode_piece(byte_level(piece)), "<u4").tobytes(), 200_000)
+        self._pieces = Remembered(lambda piece: packed(encode_piece(byte_level(piece))), MOST_PIECES)
         self._words = Remembered(self._stretch)
         self._spaced = Remembered(lambda word: self._stretch(" " + word))
         self._special = special
@@ -73,9 +86,11 @@ class ByteLevelTexts:
     def _stretch(self, text: str) -> bytes:
         if PLAIN.fullmatch(text):
             return b"".join(map(self._pieces.__getitem__, PLAIN_PIECE.findall(text)))
-        return b"".join(np.array(self._piece(p), "<u4").tobytes() for p in self._split(text))
+        return b"".join(packed(self._piece(p)) for p in self._split(text))
 
     def _encode(self, text: str) -> bytes:
+        if PLAIN.fullmatch(text):
+            return b"".join(map(self._pieces.__getitem__, pieces_of(PLAIN_PIECE, text)))
         if UNSAFE_CUT.search(text):
             return b"".join(map(self._words.__getitem__, STRETCH.findall(text)))
         first, *rest = text.split(" ")
@@ -93,9 +108,9 @@ class LowerCaseWords:
     """Encodes texts with a vocabulary of lower-case words, to which white space means nothing."""
 
     def __init__(self, tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, model = tokenizer, tokenizer.model
         self._special = list(json.loads(tokenizer.to_str())["added_tokens"])
-        self._pieces = Remembered(lambda piece: np.array([t.id for t in tokenizer.model.tokenize(byte_level(piece))], "<u4").tobytes(), 200_000)
+        self._pieces = Remembered(lambda piece: packed([t.id for t in model.tokenize(byte_level(piece))]), MOST_PIECES)
         self._words = Remembered(self._word)
 
     def _word(self, word: str) -> bytes:
@@ -106,6 +121,8 @@ class LowerCaseWords:
     def encode(self, text: str) -> np.ndarray:
         if SEPARATOR.search(text) or any(t["content"] in text for t in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        if PLAIN.fullmatch(text):
+            return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces_of(PLAIN_WORD_PIECE, text.lower()))), "<u4")
         return np.frombuffer(b"".join(map(self._words.__getitem__, text.split())), "<u4")
 
 
@@ -125,6 +142,6 @@ def library_texts(path: str) -> ByteLevelTexts | LowerCaseWords:
     tokenizer.no_padding()
     if tokenizer.normalizer is not None:
         return LowerCaseWords(tokenizer)
-    special = {t["content"]: t["id"] for t in json.loads(tokenizer.to_str())["added_tokens"]}
-    return ByteLevelTexts(lambda piece: [t.id for t in tokenizer.model.tokenize(piece)],
+    special, model = {t["content"]: t["id"] for t in json.loads(tokenizer.to_str())["added_tokens"]}, tokenizer.model
+    return ByteLevelTexts(lambda piece: [t.id for t in model.tokenize(piece)],
                           lambda text: [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)], special)
