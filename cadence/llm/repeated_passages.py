@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import add_columns, text_steps
+from cadence.llm.frames import add_columns, free_name, text_steps
 from cadence.llm.words import find_words, mix, range_hashes, word_hashes
 from cadence.sources.tables import read_table
 
@@ -51,7 +52,8 @@ def _binary(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-RUN_COLUMNS = "anchor long, text_key long, start int, edges int, hashes binary"
+#: ``edges`` is 0 where ``hashes`` tells their number. Anchors are cut to 31 bits: they only bring runs together.
+RUN_COLUMNS = "anchor int, text_key long, start int, edges int, hashes binary"
 
 
 def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
@@ -93,8 +95,8 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
                     keys = anchors[chosen[starts]] if own else mix(hashes[chosen[starts]] + at.astype(np.uint64))
                     picked = np.array(rows)[row[at]]
                     yield pa.RecordBatch.from_arrays([
-                        ids.take(pa.array(picked)), pa.array(keys.view(np.int64)), batch.column("text_key").take(pa.array(picked)),
-                        pa.array((at - words.first[row[at]]).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
+                        ids.take(pa.array(picked)), pa.array((keys >> np.uint64(33)).astype(np.int32)), batch.column("text_key").take(pa.array(picked)),
+                        pa.array((at - words.first[row[at]]).astype(np.int32)), pa.array((0 if own else 1) * (ends - starts).astype(np.int32)),
                         _binary(hashes[chosen], starts, ends) if own else pa.array([b""] * len(starts), pa.binary()),
                     ], names=["doc_id", "anchor", "text_key", "start", "edges", "hashes"])
 
@@ -103,12 +105,13 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
 
         def later(rows: pa.Table) -> pa.RecordBatch:
             """Runs of edges that the same rows hold earlier, and runs found to be so before."""
-            counts = rows["edges"].to_numpy()
-            own = np.array([len(h) > 0 for h in rows["hashes"].to_pylist()], bool)
+            hashed = pc.binary_length(rows["hashes"]).to_numpy() // 8
+            own = hashed > 0
+            counts = np.where(own, hashed, rows["edges"].to_numpy())
             row = np.repeat(np.flatnonzero(own), counts[own])
             first = np.concatenate([[0], np.cumsum(counts[own])])[:-1]
             step = np.arange(len(row)) - np.repeat(first, counts[own])
-            keys = mix(np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64) + mix(rows["anchor"].to_numpy().view(np.uint64)[row]))
+            keys = mix(np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64) + mix(rows["anchor"].to_numpy().astype(np.uint64)[row]))
             start = rows["start"].to_numpy()
             _, earliest, which = np.unique(keys, return_index=True, return_inverse=True)
             source = earliest[which]
@@ -152,14 +155,16 @@ def drop_repeated_passages(docs: DataFrame, describe: Callable[[list[bytes], np.
     smaller ``doc_id`` (null before all, the same id by text) or earlier in its own. Rows with the same id
     and text are one document and get the same result. Null, empty and short texts lose nothing.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    spans = (repeated_edges(keyed, window).groupBy("doc_id", "text_key")
-             .agg(F.collect_set(F.struct("start", "edges")).alias("spans")).withColumnsRenamed({"doc_id": "span_id", "text_key": "span_key"}))
-    joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")), "left")
+    text_key, found = F.xxhash64("text"), free_name(docs, "passages")
+    spans = (repeated_edges(docs.select("doc_id", "text", text_key.alias("text_key")), window).groupBy("doc_id", "text_key")
+             .agg(F.collect_set(F.struct("start", "edges")).alias(found)))
+    keyed = docs.withColumn(free_name(docs, "text_key"), text_key)
+    joined = keyed.join(spans, keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed[keyed.columns[-1]] == spans["text_key"]), "left")
+    joined = joined.select(*[keyed[c] for c in docs.columns], spans[found])
 
     def run(batch):
         rows = []
-        for text, spans in zip(batch.column("text").cast(pa.large_binary()), batch.column("spans")):
+        for text, spans in zip(batch.column("text").cast(pa.large_binary()), batch.column(found)):
             words = (text.as_py() or b"").split()
             kept = np.ones(len(words), bool)
             for span in spans.as_py() or ():
@@ -183,23 +188,24 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A row of which nothing stays is left out; a text without words, null ones included, stays as it is.
     """
-    return drop_repeated_passages(docs, lambda words, kept: {"kept_words": None if kept.all() else np.packbits(kept).tobytes()},
-                                  "kept_words binary", window).transform(lambda marked: _cut(marked, docs.columns))
+    marks, emptied = free_name(docs, "kept_words"), free_name(docs, "emptied")
+    marked = drop_repeated_passages(docs, lambda words, kept: {marks: None if kept.all() else np.packbits(kept).tobytes()}, f"{marks} binary", window)
+    return _cut(marked, marks, emptied).where(f"NOT {emptied}").select(docs.columns)
 
 
-def _cut(marked: DataFrame, columns: list[str]) -> DataFrame:
+def _cut(marked: DataFrame, marks_name: str, emptied: str) -> DataFrame:
     def run(batch):
         texts = []
-        for text, marks in zip(batch.column("text"), batch.column("kept_words")):
+        for text, marks in zip(batch.column("text"), batch.column(marks_name)):
             if not marks.is_valid:
                 texts.append(text.as_py())
                 continue
             words = SPACED_WORD.findall(text.as_py().encode())
             kept = np.unpackbits(np.frombuffer(marks.as_py(), np.uint8), count=len(words))
             texts.append(b"".join(w for w, k in zip(words, kept.tolist()) if k).decode() if kept.any() else None)
-        return {"text": texts, "emptied": [m.is_valid and t is None for t, m in zip(texts, batch.column("kept_words"))]}
+        return {"text": texts, emptied: [m.is_valid and t is None for t, m in zip(texts, batch.column(marks_name))]}
 
-    return add_columns(marked, run, "text string, emptied boolean").where("NOT emptied").select(columns)
+    return add_columns(marked, run, f"text string, {emptied} boolean")
 
 
 def document_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
