@@ -43,20 +43,24 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``score``. Ways are ranked by their mean score, ties by the leaf's number; a null score counts as 0. Adds
     ``branch`` (from 1), ``up`` (messages between this one and the leaf) to ``conv_id`` and ``message``.
     """
-    leap = stored(messages.select("conv_id", "message", F.col("parent").alias("to"), F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("steps")), "leaps")
-    leaps = [leap]
-    while not leaps[-1].where("to IS NOT NULL").isEmpty():
+    first = stored(messages.select("conv_id", "message", F.col("parent").alias("to"), F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("steps")), "leaps")
+    # messages whose way has reached the root take part in later joins only as goals of others
+    ended, leaps = first.where("to IS NULL"), [first.where("to IS NOT NULL")]
+    while not leaps[-1].isEmpty():
         last = leaps[-1]
-        further = last.select("conv_id", F.col("message").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"), F.col("steps").alias("more_steps"))
-        leaps.append(stored(last.join(further, ["conv_id", "to"], "left").select(
+        further = last.unionByName(ended).select(
+            "conv_id", F.col("message").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"), F.col("steps").alias("more_steps"))
+        longer = stored(last.join(further, ["conv_id", "to"], "left").select(
             "conv_id", "message", F.col("next").alias("to"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps")), "leaps"))
+            (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps")), "leaps")
+        ended = ended.unionByName(longer.where("to IS NULL"))
+        leaps.append(longer.where("to IS NOT NULL"))
     answered = messages.where("parent IS NOT NULL").select("conv_id", F.col("parent").alias("message")).distinct()
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("steps")), "message")
-    way = (leaps[-1].join(answered, ["conv_id", "message"], "left_anti").withColumn("branch", F.row_number().over(rank))
+    way = (ended.join(answered, ["conv_id", "message"], "left_anti").withColumn("branch", F.row_number().over(rank))
            .where(F.col("branch") <= branches).select("conv_id", "branch", "message", F.lit(0).alias("up")))
     for power in reversed(range(len(leaps) - 1)):
-        higher = way.join(leaps[power].where("to IS NOT NULL"), ["conv_id", "message"]).select(
+        higher = way.join(leaps[power], ["conv_id", "message"]).select(
             "conv_id", "branch", F.col("to").alias("message"), (F.col("up") + (1 << power)).alias("up"))
         way = stored(way.unionByName(higher), "way")
     return way
