@@ -24,6 +24,8 @@ from cadence.sources.tables import read_table
 
 #: Words of the groups that anchors are chosen from.
 GROUP = 6
+#: Bytes of an edge's hash that travel. Hashes only meet under one anchor, whose 31 bits count as well.
+HASH_BYTES = 7
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,10 +48,17 @@ def _runs(place: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return edges[:-1], edges[1:]
 
 
-def _binary(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each values[start:end], the runs being adjacent, as one binary value."""
-    offsets = np.concatenate([starts[:1], ends]).astype(np.int32) * 8 if len(starts) else np.zeros(1, np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+def _packed(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each hashes[start:end], the runs being adjacent, as one binary value of HASH_BYTES a hash."""
+    offsets = np.concatenate([starts[:1], ends]).astype(np.int32) * HASH_BYTES
+    data = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _unpacked(values: list[bytes]) -> np.ndarray:
+    """The hashes of all ``values`` in a row."""
+    data = np.frombuffer(b"".join(values), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(data, ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
 
 
 #: ``edges`` is 0 where ``hashes`` tells their number. Anchors are cut to 31 bits: they only bring runs together.
@@ -97,7 +106,7 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([
                         ids.take(pa.array(picked)), pa.array((keys >> np.uint64(33)).astype(np.int32)), batch.column("text_key").take(pa.array(picked)),
                         pa.array((at - words.first[row[at]]).astype(np.int32)), pa.array((0 if own else 1) * (ends - starts).astype(np.int32)),
-                        _binary(hashes[chosen], starts, ends) if own else pa.array([b""] * len(starts), pa.binary()),
+                        _packed(hashes[chosen], starts, ends) if own else pa.array([b""] * len(starts), pa.binary()),
                     ], names=["doc_id", "anchor", "text_key", "start", "edges", "hashes"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +114,13 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
 
         def later(rows: pa.Table) -> pa.RecordBatch:
             """Runs of edges that the same rows hold earlier, and runs found to be so before."""
-            hashed = pc.binary_length(rows["hashes"]).to_numpy() // 8
+            hashed = pc.binary_length(rows["hashes"]).to_numpy() // HASH_BYTES
             own = hashed > 0
             counts = np.where(own, hashed, rows["edges"].to_numpy())
             row = np.repeat(np.flatnonzero(own), counts[own])
             first = np.concatenate([[0], np.cumsum(counts[own])])[:-1]
             step = np.arange(len(row)) - np.repeat(first, counts[own])
-            keys = mix(np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64) + mix(rows["anchor"].to_numpy().astype(np.uint64)[row]))
+            keys = mix(_unpacked(rows["hashes"].to_pylist()) + mix(rows["anchor"].to_numpy().astype(np.uint64)[row]))
             start = rows["start"].to_numpy()
             _, earliest, which = np.unique(keys, return_index=True, return_inverse=True)
             source = earliest[which]
