@@ -144,8 +144,7 @@ def market_rollup(plays: DataFrame, report_date: DateLike | None = None, start:
 def attach_catalogue(counts: DataFrame, metadata: DataFrame, feed: Feed) -> DataFrame:
     """Joins counted rows to the catalogue entries on isrc and orders the base columns.
 
-    The inner join equals the reference's left join followed by dropping rows without an artist or
-    title. A track with several entries or an artist with several names fans out.
+    The inner join drops tracks without an entry; the entries have an artist and a title. A track with several entries or an artist with several names fans out.
     """
     joined = counts.join(metadata, "isrc", "inner")
     return joined.select(

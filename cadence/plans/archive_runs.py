@@ -128,12 +128,11 @@ def archive_full_build(spark: SparkSession, root: str, today: DateLike = BACKFIL
 
 def archive_age_copy(spark: SparkSession, root: str, low: int = 0, high: int = 365,
                      load_time: TimestampLike = LOAD_TIME) -> DataFrame:
-    """The archive of every day up to the default end copied into one partition per age, low to high."""
+    """The archive of every ingestion day copied into one partition per age, low to high."""
     t = InputTables(spark, root)
     tables = jobs.ArchiveTables.create(spark, t)
-    archive = jobs.archive_backfill(t.plays, ops.first_stream_dates(t.track_history), tables.by_date,
-                                    BACKFILL_START, BACKFILL_END, load_time)
-    return jobs.archive_age_copy(archive, tables.by_age, low, high)
+    tables.by_date.replace_all(ops.archive_rows(t.plays, ops.first_stream_dates(t.track_history), load_time))
+    return jobs.archive_age_copy(tables.by_date.read(), tables.by_age, low, high)
 
 
 def archive_ndjson_export(spark: SparkSession, root: str, day: DateLike = ARCHIVE_DAY,

@@ -68,7 +68,7 @@ ARCHIVE_DAILY_REDUCED_SQL = archive_sql(ONE_DAY, with_day=False)
 ARCHIVE_NDJSON_EXPORT_SQL = ARCHIVE_DAILY_SQL
 ARCHIVE_BACKFILL_SQL = archive_sql(BACKFILL_RANGE, with_partition=True)
 ARCHIVE_FULL_BUILD_SQL = archive_sql(BACKFILL_RANGE, with_partition=True, first_dates=COHORT_FIRST_DATES)
-ARCHIVE_AGE_COPY_SQL = archive_sql(BACKFILL_RANGE, with_partition=True,
+ARCHIVE_AGE_COPY_SQL = archive_sql("TRUE", with_partition=True,
                                    extra_filter="day_since_first_stream BETWEEN 0 AND 365")
 AGE_SLICE_SQL = archive_sql("TRUE", with_partition=True, extra_filter="day_since_first_stream = 30")
 

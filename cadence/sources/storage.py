@@ -1,4 +1,4 @@
-"""Stored results: day-partitioned catalog tables, date shards, NDJSON exports and file listings.
+"""Stored results: day-partitioned catalog tables, date shards, NDJSON exports and file manifests.
 
 Result tables are Parquet catalog tables at an explicit location. A partition rewrite uses dynamic
 partition overwrite, so only the partitions present in the new rows are replaced; a requested day
@@ -53,10 +53,10 @@ def unique_name(label: str) -> str:
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Replace only the partitions a write produces, for the duration of the block."""
+def partition_overwrite(spark: SparkSession, mode: str):
+    """Within the block an overwrite replaces only the partitions it produces (``dynamic``) or all (``static``)."""
     previous = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    spark.conf.set(OVERWRITE_MODE, mode)
     try:
         yield
     finally:
@@ -175,7 +175,7 @@ class PartitionedTable:
             rows = rows.checkpoint(eager=True)
             values = {_normalise(r[0]) for r in rows.select(self.partition_column).distinct().collect()}
             stale -= values
-        with dynamic_partition_overwrite(self.spark):
+        with partition_overwrite(self.spark, "dynamic"):
             rows.write.insertInto(self.name, overwrite=True)
         for value in sorted(stale):
             self.clear_partition(value)
@@ -201,7 +201,8 @@ class PartitionedTable:
     def replace_all(self, df: DataFrame) -> None:
         """Replaces the whole table, dropping partitions the new rows do not have."""
         self.ensure()
-        self._conform(df).write.insertInto(self.name, overwrite=True)
+        with partition_overwrite(self.spark, "static"):
+            self._conform(df).write.insertInto(self.name, overwrite=True)
 
     def has_rows(self, value) -> bool:
         """Whether a stored partition holds any row."""
@@ -247,14 +248,15 @@ def write_shard(df: DataFrame, base: str, day: DateLike) -> str:
 def export_ndjson(df: DataFrame, location: str, compression: str | None = None) -> None:
     """Writes newline-delimited JSON, one object per row, replacing an earlier export.
 
-    NULL fields are omitted, dates are ``yyyy-MM-dd`` and timestamps ISO-8601 in the session zone
-    (UTC here) with microseconds; text is written as UTF-8 without escaping.
+    NULL fields are omitted, dates are ``yyyy-MM-dd`` and timestamps ISO-8601 in UTC
+    with microseconds, whatever the session's zone; text is written as UTF-8 without escaping.
     """
     writer = (
         df.write.mode("overwrite")
         .option("ignoreNullFields", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
     )
     if compression:
         writer = writer.option("compression", compression)
@@ -267,21 +269,11 @@ def read_ndjson(spark: SparkSession, location: str, schema: StructType) -> DataF
         spark.read.schema(schema)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .json(location)
     )
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """Files under a folder as (path, size_bytes, modified_at), read from file metadata only.
-
-    Spark's file listing skips names starting with '_' or '.', such as ``_SUCCESS`` markers.
-    """
-    return (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    )
-
-
 def file_manifest(listing: DataFrame, prefix: str, updated_after: TimestampLike | None = None) -> DataFrame:
     """Listed files whose path starts with ``prefix`` and, if given, modified strictly after a time."""
     out = listing.where(F.col("path").startswith(prefix))
@@ -290,10 +282,6 @@ def file_manifest(listing: DataFrame, prefix: str, updated_after: TimestampLike
     return out.select("path", "size_bytes", "modified_at")
 
 
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def schema_of(df: DataFrame, columns: Sequence[str] | None = None) -> StructType:
     """The schema of ``df`` (optionally a column subset), all fields nullable."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from cadence.operators.archive import archive_rows, first_stream_dates, ingestion_days
-from cadence.plans import archive_jobs, load_jobs
+from cadence.plans import archive_jobs, archive_runs, load_jobs
 from cadence.sources import storage
 from cadence.sources.tables import InputTables
 from support import compare_rows
@@ -79,6 +79,40 @@ def test_ndjson_export_omits_nulls_and_round_trips(spark, tmp_path):
     assert compare_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()]) is None
 
 
+def test_ndjson_times_are_utc_in_any_session_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("SELECT TIMESTAMP'2024-05-01 00:00:00Z' AS at")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        storage.export_ndjson(df, str(tmp_path / "out"))
+        text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+        back = storage.read_ndjson(spark, str(tmp_path / "out"), df.schema).collect()
+        assert json.loads(text)["at"] == "2024-05-01T00:00:00.000000Z"
+        assert back == df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_whole_replacement_drops_old_partitions_in_a_dynamic_session(spark, tmp_path):
+    t = table(spark, tmp_path, "t")
+    t.overwrite_partitions(frame(spark, [(1, "a", 1), (2, "b", 2)]))
+    with storage.partition_overwrite(spark, "dynamic"):
+        t.replace_all(frame(spark, [(2, "x", 9)]))
+    assert rows(t) == [(2, "x", 9)]
+
+
+def test_age_copy_holds_days_of_any_date(spark, tiny, tmp_path):
+    """A play made up for a day long after the others is in the copy."""
+    inputs = InputTables(spark, tiny)
+    late = inputs.plays.where("isrc IS NOT NULL AND user_id IS NOT NULL").join(first_stream_dates(inputs.track_history), "isrc").limit(1)
+    late = late.withColumn("partition_date", F.date_add("first_stream_date", 4000)).withColumn("stream_date", F.date_add("first_stream_date", 3))
+    day = late.select("partition_date").first()[0]
+    inputs.plays.unionByName(late.drop("first_stream_date")).write.parquet(str(tmp_path / "plays.parquet"))
+    inputs.track_history.write.parquet(str(tmp_path / "track_history.parquet"))
+    copy = archive_runs.archive_age_copy(spark, str(tmp_path))
+    assert copy.where(F.col("partition_date") == F.lit(day)).count() == 1
+
+
 def test_shard_is_replaced(spark, tmp_path):
     base = str(tmp_path / "plays")
     storage.write_shard(frame(spark, [(1, "a", 1)]), base, "2024-01-01")
