@@ -3,19 +3,18 @@
 Every count is taken within one ingestion day (``partition_date`` is part of every key), so one job
 over many days equals one job per day.
 
-Distinct listeners are counted at three grains. Plays are first reduced to one row per listener and
-finest group (with play and Lean Forward counts); each coarser grain is reduced again per listener
-and then counted. Every shuffle is keyed by the listener or follows a partial aggregation, so a hot
-track's audience is spread over many tasks rather than collected in one buffer; there is no
-``collect_set`` and no distinct window. The track's first day is joined only after counting, at the
-(day, track, play date) grain, because the age filter and the join keep or drop whole groups.
+Plays of tracks past their first year are dropped before anything is counted. The rest are reduced
+to one row per listener and finest group. Windows whose keys include the listener then mark one of a
+listener's rows per group, per source and per day, and the marks are summed: distinct counts at three
+grains from one read of the plays. Only the sums, a few rows per track and day, are shuffled by track,
+so a hot track's audience is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import DateLike, TimestampLike, as_date, as_timestamp, split_playlist_source
@@ -25,6 +24,8 @@ TRACK_DAY = (DAY, "isrc", "stream_date")
 LEAN_FORWARD = "Lean Forward"
 LEAN_BACK = "Lean Back"
 DEFAULT_HORIZON = 365
+#: Log2 of a full sketch's buckets: about 0.8% standard error; small groups are kept exactly in few bytes.
+SKETCH_SIZE = 14
 
 ARCHIVE_COLUMNS = (
     "isrc", "first_stream_date", "stream_date", "day_since_first_stream", "user_country_code",
@@ -84,117 +85,108 @@ def with_track_age(groups: DataFrame, first_dates: DataFrame, horizon: int = DEF
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
-def _listener_rows(plays: DataFrame) -> DataFrame:
-    """One row per (day, track, play date, country, split source, listener) with its plays."""
+def _listener_counts(plays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Plays and distinct listeners at all three grains, one row per (day, track, play date, country, source).
+
+    ``extra`` are columns that the track and play date determine, carried along as keys.
+    """
+    track_day = [*TRACK_DAY, *extra]
     lf = F.col("engagement_style") == LEAN_FORWARD
-    return (
+    listeners = (
         with_split_source(plays)
-        .groupBy(*TRACK_DAY, "user_country_code", "stream_source", "user_id")
-        .agg(
-            F.count(F.lit(1)).alias("plays"),
-            F.count_if(lf).alias("lf_plays"),
-            F.min("user_country_name").alias("user_country_name"),
-        )
+        .groupBy(*track_day, "user_id", "stream_source", "user_country_code", "user_country_name")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_if(lf).alias("lf_plays"))
     )
-
-
-def _group_counts(listeners: DataFrame) -> DataFrame:
-    return listeners.groupBy(*TRACK_DAY, "user_country_code", "stream_source").agg(
-        F.min("user_country_name").alias("user_country_name"),
+    # The three windows ask for the same order of rows, so one shuffle and one sort serve them all.
+    source, country, name = "stream_source", "user_country_code", "user_country_name"
+    in_day = Window.partitionBy(*track_day, "user_id").orderBy(source, country, name)
+    in_source = Window.partitionBy(*track_day, "user_id", source).orderBy(country, name)
+    in_group = Window.partitionBy(*track_day, "user_id", source, country).orderBy(name)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.col("user_id").isNotNull()
+    marked = listeners.select(
+        "*",
+        (known & (F.row_number().over(in_day) == 1)).alias("first_in_day"),
+        (F.max("lf_plays").over(whole_day) > 0).alias("engaged"),
+        (known & (F.row_number().over(in_source) == 1)).alias("first_in_source"),
+        (known & (F.row_number().over(in_group) == 1)).alias("first_in_group"),
+    )
+    named = marked.groupBy(*track_day, source, country, name).agg(
+        F.sum("plays").alias("plays"),
+        F.sum("lf_plays").alias("lf_plays"),
+        F.count_if("first_in_group").alias("in_group"),
+        F.count_if("first_in_source").alias("in_source"),
+        F.count_if("first_in_day").alias("in_day"),
+        F.count_if(F.col("first_in_day") & F.col("engaged")).alias("engaged"),
+    )
+    groups = named.repartition(*TRACK_DAY).groupBy(*track_day, source, country).agg(
+        F.min(name).alias(name),
         F.sum("plays").alias("stream_count"),
         F.sum("lf_plays").alias("lean_forward_stream_count"),
-        F.count("user_id").alias("users"),
+        F.sum("in_group").alias("users"),
+        *[F.sum(c).alias(c) for c in ("in_source", "in_day", "engaged")],
+    )
+    day = Window.partitionBy(*track_day)
+    return groups.select(
+        "*",
+        F.sum("in_source").over(Window.partitionBy(*track_day, source)).alias("users_isrc_day_sos"),
+        F.sum("engaged").over(day).alias("users_isrc_day_lf"),
+        F.sum("in_day").over(day).alias("users_isrc_day"),
     )
 
 
-def _source_listeners(listeners: DataFrame) -> DataFrame:
-    per_user = listeners.groupBy(*TRACK_DAY, "stream_source", "user_id").agg(F.max("lf_plays").alias("lf"))
-    return per_user
-
-
-def _day_listeners(source_users: DataFrame, with_all: bool) -> DataFrame:
-    """Distinct listeners and Lean Forward listeners per (day, track, play date)."""
-    if with_all:
-        per_user = source_users.groupBy(*TRACK_DAY, "user_id").agg(F.max("lf").alias("lf"))
-        return per_user.groupBy(*TRACK_DAY).agg(
-            F.count("user_id").alias("users_isrc_day"),
-            F.count_if(F.col("user_id").isNotNull() & (F.col("lf") > 0)).alias("users_isrc_day_lf"),
-        )
-    engaged = F.when(F.col("lf") > 0, F.col("user_id"))
-    return source_users.groupBy(*TRACK_DAY).agg(F.count_distinct(engaged).alias("users_isrc_day_lf"))
-
-
-def _keys_on(left: str, right: str, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        term = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = term if cond is None else cond & term
-    return cond
+def _archive_select(counts: DataFrame, load_time: TimestampLike, with_day_listeners: bool = True) -> DataFrame:
+    age = F.datediff(F.col("stream_date"), F.col("first_stream_date")).cast("long")
+    day_cols = ["users_isrc_day"] if with_day_listeners else []
+    return counts.select(
+        DAY, "isrc", "first_stream_date", "stream_date", age.alias("day_since_first_stream"), "user_country_code",
+        "user_country_name", "stream_source", "stream_count", "lean_forward_stream_count",
+        (F.col("stream_count") - F.col("lean_forward_stream_count")).alias("lean_back_stream_count"),
+        "users", "users_isrc_day_sos", "users_isrc_day_lf", *day_cols, as_timestamp(load_time).alias("load_datetime"),
+    )
 
 
 def archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampLike,
                  horizon: int = DEFAULT_HORIZON, with_day_listeners: bool = True) -> DataFrame:
     """Archive rows of every ingestion day in ``plays``, keyed by ``partition_date`` first.
 
-    ``with_day_listeners=False`` is the reduced form: it skips the distinct count per track and day
-    (the most expensive grain) and omits ``users_isrc_day``.
+    ``with_day_listeners=False`` is the reduced form: it omits ``users_isrc_day``, the distinct count
+    per track and day. A filter on ``day_since_first_stream`` reaches the plays before they are counted.
     """
-    listeners = _listener_rows(plays)
-    groups = _group_counts(listeners)
-    source_users = _source_listeners(listeners)
-    sos = source_users.groupBy(*TRACK_DAY, "stream_source").agg(F.count("user_id").alias("users_isrc_day_sos"))
-    day = with_track_age(_day_listeners(source_users, with_day_listeners), first_dates, horizon)
-
-    g, s, d = groups.alias("g"), sos.alias("s"), day.alias("d")
-    joined = (
-        g.join(d, _keys_on("g", "d", TRACK_DAY), "inner")
-        .join(s, _keys_on("g", "s", [*TRACK_DAY, "stream_source"]), "inner")
-    )
-    day_cols = [F.col("d.users_isrc_day")] if with_day_listeners else []
-    return joined.select(
-        F.col(f"g.{DAY}"), F.col("g.isrc"), F.col("d.first_stream_date"), F.col("g.stream_date"),
-        F.col("d.day_since_first_stream"), F.col("g.user_country_code"), F.col("g.user_country_name"),
-        F.col("g.stream_source"), F.col("g.stream_count"), F.col("g.lean_forward_stream_count"),
-        (F.col("g.stream_count") - F.col("g.lean_forward_stream_count")).alias("lean_back_stream_count"),
-        F.col("g.users"), F.col("s.users_isrc_day_sos"), F.col("d.users_isrc_day_lf"), *day_cols,
-        as_timestamp(load_time).alias("load_datetime"),
-    )
+    young = with_track_age(plays, first_dates, horizon)
+    return _archive_select(_listener_counts(young, ["first_stream_date"]), load_time, with_day_listeners)
+
+
+def _sketch(column) -> Column:
+    return F.hll_sketch_agg(column, SKETCH_SIZE)
 
 
 def approx_archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampLike,
-                        horizon: int = DEFAULT_HORIZON, rsd: float = 0.01) -> DataFrame:
+                        horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """As ``archive_rows`` with HyperLogLog estimates instead of exact distinct listener counts.
 
-    Each grain is one aggregation straight from the plays, with no per-listener shuffle.
+    Plays are sketched once at the finest grain, with no shuffle per listener; the coarser grains
+    merge those sketches.
     """
-    p = with_split_source(plays)
     lf = F.col("engagement_style") == LEAN_FORWARD
-    groups = p.groupBy(*TRACK_DAY, "user_country_code", "stream_source").agg(
+    track_day = [*TRACK_DAY, "first_stream_date"]
+    groups = with_split_source(with_track_age(plays, first_dates, horizon)).groupBy(
+        *track_day, "user_country_code", "stream_source").agg(
         F.min("user_country_name").alias("user_country_name"),
         F.count(F.lit(1)).alias("stream_count"),
         F.count_if(lf).alias("lean_forward_stream_count"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-    )
-    sos = p.groupBy(*TRACK_DAY, "stream_source").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_isrc_day_sos"))
-    day = p.groupBy(*TRACK_DAY).agg(
-        F.approx_count_distinct(F.when(lf, F.col("user_id")), rsd).alias("users_isrc_day_lf"),
-        F.approx_count_distinct("user_id", rsd).alias("users_isrc_day"),
-    )
-    day = with_track_age(day, first_dates, horizon)
-    g, s, d = groups.alias("g"), sos.alias("s"), day.alias("d")
-    joined = (
-        g.join(d, _keys_on("g", "d", TRACK_DAY), "inner")
-        .join(s, _keys_on("g", "s", [*TRACK_DAY, "stream_source"]), "inner")
-    )
-    return joined.select(
-        F.col(f"g.{DAY}"), F.col("g.isrc"), F.col("d.first_stream_date"), F.col("g.stream_date"),
-        F.col("d.day_since_first_stream"), F.col("g.user_country_code"), F.col("g.user_country_name"),
-        F.col("g.stream_source"), F.col("g.stream_count"), F.col("g.lean_forward_stream_count"),
-        (F.col("g.stream_count") - F.col("g.lean_forward_stream_count")).alias("lean_back_stream_count"),
-        F.col("g.users"), F.col("s.users_isrc_day_sos"), F.col("d.users_isrc_day_lf"),
-        F.col("d.users_isrc_day"), as_timestamp(load_time).alias("load_datetime"),
+        _sketch(F.col("user_id")).alias("all"),
+        _sketch(F.when(lf, F.col("user_id"))).alias("engaged"),
     )
+    day, source = Window.partitionBy(*track_day), Window.partitionBy(*track_day, "stream_source")
+
+    def merged(column: str, window) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(column).over(window))
+
+    counts = groups.select(
+        "*", F.hll_sketch_estimate("all").alias("users"), merged("all", source).alias("users_isrc_day_sos"),
+        merged("engaged", day).alias("users_isrc_day_lf"), merged("all", day).alias("users_isrc_day"))
+    return _archive_select(counts, load_time)
 
 
 def _engagement_counts() -> list:
@@ -239,26 +231,14 @@ def windowed_play_counts(plays: DataFrame) -> DataFrame:
 
 def distinct_listeners(plays: DataFrame) -> DataFrame:
     """Exact distinct listeners at the three grains, plus engaged listeners, for every group."""
-    listeners = _listener_rows(plays)
-    groups = _group_counts(listeners)
-    source_users = _source_listeners(listeners)
-    sos = source_users.groupBy(*TRACK_DAY, "stream_source").agg(F.count("user_id").alias("users_isrc_day_sos"))
-    day = _day_listeners(source_users, True)
-    g, s, d = groups.alias("g"), sos.alias("s"), day.alias("d")
-    joined = (
-        g.join(d, _keys_on("g", "d", TRACK_DAY), "inner")
-        .join(s, _keys_on("g", "s", [*TRACK_DAY, "stream_source"]), "inner")
-    )
-    return joined.select(
-        F.col(f"g.{DAY}"), F.col("g.isrc"), F.col("g.stream_date"), F.col("g.user_country_code"),
-        F.col("g.stream_source"), F.col("g.users"), F.col("s.users_isrc_day_sos"),
-        F.col("d.users_isrc_day_lf"), F.col("d.users_isrc_day"),
-    )
+    return _listener_counts(plays).select(
+        *TRACK_DAY, "user_country_code", "stream_source", "users", "users_isrc_day_sos", "users_isrc_day_lf",
+        "users_isrc_day")
 
 
-def approx_daily_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_listeners(plays: DataFrame) -> DataFrame:
     """Estimated distinct listeners per (day, track, play date) in one aggregation."""
-    return plays.groupBy(*TRACK_DAY).agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+    return plays.groupBy(*TRACK_DAY).agg(F.hll_sketch_estimate(_sketch(F.col("user_id"))).alias("approx_users"))
 
 
 def age_slice(archive: DataFrame, age: int) -> DataFrame:

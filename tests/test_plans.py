@@ -36,9 +36,19 @@ def test_no_python_evaluation_in_reports(spark, tiny):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_listener_counts_shuffle_by_listener_first(spark, tiny):
-    """The first shuffle of the distinct counts is keyed by the listener, never by the track alone."""
-    text = final_plan(archive_runs.distinct_listeners(spark, tiny))
-    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
-    assert exchanges and any("user_id" in line for line in exchanges)
-    assert "collect_set" not in text and "Window" not in text
+def test_listener_counts_read_plays_once_and_shuffle_by_listener(spark, tiny):
+    """Rows of single listeners are shuffled by the listener too, and only sums by the track alone."""
+    for df in (archive_runs.distinct_listeners(spark, tiny), archive_runs.archive_daily(spark, tiny)):
+        text = final_plan(df)
+        assert len([line for line in text.splitlines() if "FileScan parquet" in line and "plays.parquet" in line]) == 1
+        windows = [line for line in text.splitlines() if "row_number()" in line and "Window [" in line]
+        assert windows and all("user_id" in line.split("windowspecdefinition(")[1] for line in windows)
+        assert "collect_set" not in text
+
+
+def test_one_track_age_is_kept_before_counting(spark, tiny):
+    """The shuffles of an age slice follow the filter on that age."""
+    text = plan(archive_runs.age_slice(spark, tiny, age=30))
+    first_filter = max(i for i, line in enumerate(text.splitlines()) if "= 30)" in line)
+    first_count = max(i for i, line in enumerate(text.splitlines()) if "HashAggregate" in line and "user_id" in line)
+    assert first_filter > first_count
