@@ -54,7 +54,7 @@ def scored_pairs(entries: DataFrame, market: Sequence[str], rank_cap: int = DEFA
     pairs = weighted_moments(pairs, market, "transformed_diff", "_n", "_mean", "_std")
     divider = damped(F.least(F.col("rank_tw"), F.col("rank_lw")))
     raw = F.when(
-        (F.col("_std") != 0) & (divider != 0),
+        F.col("_std") != 0,
         (F.col("transformed_diff") - F.col("_mean")) / F.col("_std") / divider + F.lit(0.0),
     )
     falling = (F.col("streams_tw") < F.col("streams_lw")) | (F.col("rank_tw") > F.col("rank_lw"))
@@ -102,10 +102,26 @@ def trending_chart(base: DataFrame, feed: Feed = MAIN_FEED, regions: bool = Fals
     ``rank_lw - rank_tw`` (positive means climbing); ``invert_rank_change`` gives the opposite sign
     for consumers that expect ``rank_tw - rank_lw``.
     """
-    keys = list(ENTRY_COLUMNS) + (list(REGION_COLUMNS) if regions else [])
-    market = REGION_MARKET if regions else COUNTRY_MARKET
-    measures = ["streams"] + [f"streams_{m}" for m in feed.chart_order]
-    scored = score_entries(weekly_entries(base, measures, keys), market, rank_cap)
+    return chart_of_entries(chart_entries(base, feed, regions), feed, regions, top_k, rank_cap, invert_rank_change)
+
+
+def _entry_keys(regions: bool) -> list[str]:
+    return [*ENTRY_COLUMNS, *(REGION_COLUMNS if regions else ())]
+
+
+def chart_entries(base: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False) -> DataFrame:
+    """The entries of the country or region chart with both weeks' plays by source, not yet ranked."""
+    return weekly_entries(base, ["streams", *[f"streams_{m}" for m in feed.chart_order]], _entry_keys(regions))
+
+
+def chart_of_entries(entries: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False, top_k: int = DEFAULT_TOP_K,
+                     rank_cap: int = DEFAULT_RANK_CAP, invert_rank_change: bool = False) -> DataFrame:
+    """The chart of ``entries``, which are read twice: for the ranks and for the rows shown.
+
+    Store entries that are dear to compute before ranking them.
+    """
+    keys = _entry_keys(regions)
+    scored = score_entries(entries, REGION_MARKET if regions else COUNTRY_MARKET, rank_cap)
     return scored.where(F.col("rank_tw") <= top_k).select(*_chart_columns(feed, keys, invert_rank_change))
 
 

@@ -178,7 +178,7 @@ s AS (
   FROM t
 ),
 z AS (
-  SELECT *, CASE WHEN std_diff != 0 AND divider != 0 THEN ((transformed_diff - mean_diff) / std_diff) / divider END AS raw
+  SELECT *, CASE WHEN std_diff != 0 THEN ((transformed_diff - mean_diff) / std_diff) / divider END AS raw
   FROM s
 )
 SELECT {keys},
@@ -296,3 +296,109 @@ UNION ALL SELECT 'trending_countries', count(*) FROM ({TRENDING_COUNTRIES_SQL})"
 RANK_TIES_SQL = f"""
 SELECT country_code, rank_lw, streams_lw, count(*) AS entries FROM ({TRENDING_COUNTRIES_SQL})
 GROUP BY country_code, rank_lw, streams_lw HAVING count(*) > 1"""
+
+TRENDING_COUNTRIES_POSTAL_BACKFILL_SQL = _chart(postal_base_ctes(BACKFILL_FIRST, BACKFILL_LAST), POSTAL_CHART_SOURCES,
+                                                regions=False)
+
+ARTIST_VELOCITY_SQL = f"""{main_base_ctes()},
+once AS (
+  SELECT DISTINCT report_date, country_code, country_name, region_dma_code, dma_name, isrc, week, artist_id, streams
+  FROM base
+),
+e AS (
+  SELECT report_date, country_code, min(country_name) AS country_name, artist_id,
+    CAST(sum(CASE WHEN week = 'TW' THEN streams END) AS BIGINT) AS streams_tw,
+    CAST(sum(CASE WHEN week = 'LW' THEN streams END) AS BIGINT) AS streams_lw
+  FROM once GROUP BY report_date, country_code, artist_id
+),
+r AS (
+  SELECT *,
+    rank() OVER (PARTITION BY country_code ORDER BY streams_tw DESC NULLS LAST) AS tw,
+    rank() OVER (PARTITION BY country_code ORDER BY streams_lw DESC NULLS LAST) AS lw
+  FROM e
+),
+t AS (SELECT *, asinh(least(lw, 5000) - least(tw, 5000)) AS move FROM r),
+z AS (
+  SELECT *, stddev_samp(move) OVER (PARTITION BY country_code) AS spread,
+    CASE WHEN spread != 0 THEN (move - avg(move) OVER (PARTITION BY country_code)) / spread / asinh(least(tw, lw)) END AS raw
+  FROM t
+)
+SELECT report_date, country_code, country_name, artist_id,
+  (SELECT min(default_name) FROM artist_names n WHERE n.artist_id = z.artist_id) AS track_artist,
+  streams_tw, streams_lw, streams_tw - streams_lw AS streams_change, tw AS rank_tw,
+  CASE WHEN streams_lw IS NOT NULL THEN lw END AS rank_lw,
+  CASE WHEN streams_lw IS NOT NULL THEN lw - tw END AS rank_change,
+  CASE WHEN raw > 0 AND (streams_tw < streams_lw OR tw > lw) THEN 0 ELSE raw END AS rank_adj_score
+FROM z"""
+
+CHART_HISTORY_SQL = f"""
+WITH charted AS (
+  SELECT country_code, isrc, report_date, min(rank_tw) AS rank, min((track_title, track_artist)) AS shown
+  FROM ({TRENDING_COUNTRIES_BACKFILL_SQL}) WHERE streams_tw IS NOT NULL GROUP BY ALL
+),
+placed AS (
+  SELECT *, report_date - CAST(row_number() OVER (PARTITION BY country_code, isrc ORDER BY report_date) AS INT) AS run
+  FROM charted
+),
+lengths AS (SELECT *, count(*) OVER (PARTITION BY country_code, isrc, run) AS run_days FROM placed)
+SELECT country_code, isrc, min(shown)[1] AS track_title, min(shown)[2] AS track_artist,
+  min(report_date) AS first_charted, max(report_date) AS last_charted, count(*) AS days_charted,
+  max(run_days) AS longest_run, min(rank) AS peak_rank, min((rank, report_date))[2] AS peak_date
+FROM lengths GROUP BY country_code, isrc"""
+
+RELEASE_PERFORMANCE_SQL = """
+WITH f AS (
+  SELECT isrc, min(stream_date) AS first_stream_date FROM track_history GROUP BY isrc
+  HAVING min(stream_date) >= DATE '2024-03-01'
+),
+windows AS (SELECT unnest([7, 28]) AS n),
+per_user AS (
+  SELECT p.isrc, n, user_id, count(*) AS streams, count(DISTINCT p.stream_date) AS days
+  FROM plays p JOIN f USING (isrc) JOIN windows
+    ON p.stream_date BETWEEN first_stream_date AND first_stream_date + CAST(n - 1 AS INT)
+  GROUP BY ALL
+),
+totals AS (
+  SELECT isrc, n, CAST(sum(streams) AS BIGINT) AS streams, count(user_id) AS listeners,
+    count(CASE WHEN days > 1 THEN user_id END) AS returning_listeners
+  FROM per_user GROUP BY ALL
+),
+filled AS (
+  SELECT f.isrc, first_stream_date, windows.n,
+    first_stream_date + CAST(windows.n - 1 AS INT) <= (SELECT max(partition_date) FROM plays) AS done,
+    coalesce(streams, 0) AS s, coalesce(listeners, 0) AS l, coalesce(returning_listeners, 0) AS r
+  FROM f CROSS JOIN windows LEFT JOIN totals ON totals.isrc = f.isrc AND totals.n = windows.n
+)
+SELECT isrc, first_stream_date,
+  max(CASE WHEN done AND n = 7 THEN s END) AS streams_7, max(CASE WHEN done AND n = 7 THEN l END) AS listeners_7,
+  max(CASE WHEN done AND n = 7 THEN r END) AS returning_listeners_7,
+  max(CASE WHEN done AND n = 28 THEN s END) AS streams_28, max(CASE WHEN done AND n = 28 THEN l END) AS listeners_28,
+  max(CASE WHEN done AND n = 28 THEN r END) AS returning_listeners_28
+FROM filled GROUP BY isrc, first_stream_date"""
+
+FEED_COMPARISON_SQL = f"""
+WITH week AS (
+  SELECT 'main' AS feed, user_country_code AS cc, isrc FROM plays
+  WHERE isrc IS NOT NULL AND partition_date BETWEEN {_d(REPORT_DATE)} - 6 AND {_d(REPORT_DATE)}
+  UNION ALL
+  SELECT 'postal', user_country_code, isrc FROM plays_postal
+  WHERE isrc IS NOT NULL AND partition_date BETWEEN {_d(REPORT_DATE)} - 6 AND {_d(REPORT_DATE)}
+),
+m AS (
+  SELECT feed, cc, isrc FROM week UNION ALL SELECT feed, 'XX', isrc FROM week
+  UNION ALL SELECT feed, 'EX-US', isrc FROM week WHERE cc != 'US'
+),
+e AS (
+  SELECT cc, isrc, count(CASE WHEN feed = 'main' THEN 1 END) AS a, count(CASE WHEN feed = 'postal' THEN 1 END) AS b
+  FROM m GROUP BY cc, isrc
+),
+r AS (
+  SELECT *, CASE WHEN a > 0 THEN rank() OVER (PARTITION BY cc ORDER BY a DESC) END AS ra,
+    CASE WHEN b > 0 THEN rank() OVER (PARTITION BY cc ORDER BY b DESC) END AS rb,
+    sum(a) OVER (PARTITION BY cc) AS all_a, sum(b) OVER (PARTITION BY cc) AS all_b
+  FROM e
+)
+SELECT {_d(REPORT_DATE)} AS report_date, cc AS country_code, isrc, a AS streams_main, b AS streams_postal,
+  ra AS rank_main, rb AS rank_postal, rb - ra AS rank_gap,
+  CASE WHEN all_a > 0 THEN a / all_a END AS share_main, CASE WHEN all_b > 0 THEN b / all_b END AS share_postal
+FROM r"""

@@ -9,18 +9,20 @@ fanned out to report dates, and ranked per (report date, market).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadence.functions.columns import MAIN_FEED, POSTAL_FEED, DateLike, Feed, as_date
-from cadence.operators.charts import DEFAULT_RANK_CAP, DEFAULT_TOP_K, trending_chart, valid_regions
-from cadence.operators.charts import REGION_COUNTRIES
+from cadence.operators.charts import (DEFAULT_RANK_CAP, DEFAULT_TOP_K, REGION_COUNTRIES, chart_entries, chart_of_entries,
+                                      trending_chart, valid_regions)
 from cadence.operators.postal import velocity_base_postal
 from cadence.operators.velocity import velocity_base
-from cadence.sources.storage import PartitionedTable, new_location, schema_of, unique_name, work_root
+from cadence.sources.storage import PartitionedTable, new_location, schema_of, stored, unique_name
 from cadence.sources.tables import InputTables
 
 
@@ -42,6 +44,18 @@ def build_base(inputs: InputTables, feed: Feed, report_date=None, start=None, en
     return velocity_base(inputs.plays, inputs.track_resources, inputs.artist_names, report_date, start, end)
 
 
+def build_listed_base(inputs: InputTables, feed: Feed, dates: Iterable[DateLike]) -> DataFrame:
+    """The velocity base of the listed report dates; only the days that they look at are read."""
+    listed = sorted({_day(d) for d in dates})
+    days = sorted({d - dt.timedelta(days=i) for d in listed for i in range(14)})
+    name = "plays_postal" if feed is POSTAL_FEED else "plays"
+    needed = {t: getattr(inputs, t) for t in (name, "postcode_regions", "zip_dma", "track_resources", "artist_names")
+              if feed is POSTAL_FEED or t not in ("postcode_regions", "zip_dma")}
+    needed[name] = needed[name].where(F.col("partition_date").isin(days))
+    base = build_base(SimpleNamespace(**needed), feed, start=listed[0], end=listed[-1] + dt.timedelta(days=1))
+    return base.where(F.col("report_date").isin(listed))
+
+
 def region_chart(base: DataFrame, feed: Feed, top_k: int = DEFAULT_TOP_K,
                  rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
     """Region chart of a feed: the main feed keeps its allowlist, the postcode feed every region."""
@@ -122,25 +136,55 @@ def base_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike,
     return table.read()
 
 
-def refresh_report_dates(inputs: InputTables, table: PartitionedTable, dates, feed: Feed = MAIN_FEED) -> DataFrame:
-    """Rebuilds the stored base of the listed report dates only; an empty list changes nothing.
+def refresh_report_dates(inputs: InputTables, table: PartitionedTable, dates: Iterable[DateLike],
+                         feed: Feed = MAIN_FEED) -> DataFrame:
+    """Rebuilds the stored base of the listed report dates only; an empty list changes nothing."""
+    days = sorted({_day(d) for d in dates})
+    if days:
+        table.overwrite_partitions(build_listed_base(inputs, feed, days), days)
+    return table.read()
+
+
+def refresh_velocity_charts(inputs: InputTables, tables: ChartTables, dates: Iterable[DateLike], feed: Feed = MAIN_FEED,
+                            top_k: int = DEFAULT_TOP_K, rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
+    """Rebuilds the stored base and both charts of the listed report dates; returns the country charts.
 
-    The plays are read once for the span of the listed dates, and only the listed dates are kept
-    and written; every other stored date is left as it was.
+    The charts are made from the stored base. A listed date without plays is left empty, and every
+    other date keeps its rows. An empty list changes nothing; a rerun gives the same tables.
     """
     days = sorted({_day(d) for d in dates})
     if days:
-        base = build_base(inputs, feed, start=days[0], end=days[-1] + dt.timedelta(days=1))
-        table.overwrite_partitions(base.where(F.col("report_date").isin(days)), days)
-    return table.read()
+        refresh_report_dates(inputs, tables.base, days, feed)
+        base = tables.base.read().where(F.col("report_date").isin(days))
+        for table, regions in ((tables.countries, False), (tables.regions, True)):
+            _store_chart(table, base, days, feed, regions, top_k, rank_cap)
+    return tables.countries.read()
 
 
-def _dates_with_rows(base: DataFrame, regions: bool, feed: Feed) -> list[dt.date]:
-    """Report dates whose chart has rows: every market with an entry has a rank-1 entry."""
+def stored_entries(base: DataFrame, feed: Feed, regions: bool) -> DataFrame:
+    """The unranked entries of a chart, written to the shared work folder and read from there.
+
+    Ranking reads the entries twice with different columns; stored, they are computed once.
+    """
     if regions:
         base = valid_regions(base, REGION_COUNTRIES if feed is MAIN_FEED else None)
-    # One value per report date: small whatever the base size.
-    return [r[0] for r in base.select("report_date").distinct().collect()]
+    return stored(chart_entries(base, feed, regions), "chart_entries")
+
+
+def _store_chart(table: PartitionedTable, base: DataFrame, dates: list[dt.date], feed: Feed, regions: bool,
+                 top_k: int, rank_cap: int) -> None:
+    entries = stored_entries(base, feed, regions)
+    # One value per report date. Every market with an entry has a rank-1 entry, so these dates have charts.
+    produced = [r[0] for r in entries.select("report_date").distinct().collect()]
+    table.overwrite_partitions(chart_of_entries(entries, feed, regions, top_k, rank_cap), dates, produced)
+
+
+def refresh_charts(inputs: InputTables, table: PartitionedTable, dates: Iterable[DateLike], feed: Feed = MAIN_FEED,
+                   regions: bool = False, top_k: int = DEFAULT_TOP_K, rank_cap: int = DEFAULT_RANK_CAP) -> None:
+    """Rebuilds one stored chart for the listed report dates, without a stored base."""
+    days = sorted({_day(d) for d in dates})
+    if days:
+        _store_chart(table, build_listed_base(inputs, feed, days), days, feed, regions, top_k, rank_cap)
 
 
 def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike, end: DateLike,
@@ -148,14 +192,10 @@ def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike
                    rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:
     """Rebuilds the country or region chart of every report date in [start, end) and stores it.
 
-    Ranks, moments and the top-k cut are taken per report date and market, never across dates. The
-    base of the range is checkpointed to the shared folder first: the chart reads it several times
-    (entries, their rank pairs, the join back), and a checkpoint computes it once and cuts lineage.
+    Ranks, moments and the top-k cut are taken per report date and market, never across dates.
     """
-    work_root(table.spark)
-    base = build_base(inputs, feed, start=start, end=end).checkpoint(eager=True)
-    chart = region_chart(base, feed, top_k, rank_cap) if regions else country_chart(base, feed, top_k, rank_cap)
-    table.overwrite_partitions(chart, report_dates(start, end), _dates_with_rows(base, regions, feed))
+    _store_chart(table, build_base(inputs, feed, start=start, end=end), report_dates(start, end), feed, regions,
+                 top_k, rank_cap)
     return table.read()
 
 

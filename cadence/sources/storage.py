@@ -47,6 +47,13 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/cadence/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new Parquet folder under the work root, and read from there."""
+    location = new_location(df.sparkSession, label)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def unique_name(label: str) -> str:
     """A catalog table name unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cadence.functions.columns import MAIN_FEED
 from cadence.operators.archive import DAY, archive_rows
 from cadence.operators.charts import DEFAULT_RANK_CAP, DEFAULT_TOP_K
-from cadence.operators.velocity import velocity_base
-from cadence.plans.velocity_jobs import country_chart
+from cadence.plans.velocity_jobs import refresh_charts
 from cadence.sources.storage import PartitionedTable, new_location, unique_name, work_root
 
 BATCH = "batch_id"
@@ -66,7 +66,7 @@ def merge_into_mirror(mirror: PartitionedTable, batch: DataFrame, batch_id: int)
     seen = mirror.read().where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
     merged = seen.unionByName(batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
     merged = merged.checkpoint(eager=True)
-    mirror.overwrite_partitions(merged, days)
+    mirror.overwrite_partitions(merged, days, days)
     return days, merged
 
 
@@ -112,33 +112,39 @@ def archive_stream_refresh(spark: SparkSession, stream: DataFrame, first_dates:
     return StreamRun(_start(stream, handle, checkpoint, spark, "archive_stream"), archive)
 
 
+def _dates_to_chart(delivered: list[dt.date], touched: list[dt.date], charted: list[dt.date],
+                    first_report_date: dt.date | None) -> list[dt.date]:
+    """Report dates that look at a touched day, and those that became due but have no chart yet.
+
+    Every calendar date from ``first_report_date`` to the last delivered day is due, also one without
+    plays of its own; an earlier first day or a later last day makes more dates due.
+    """
+    first = first_report_date or min(delivered) + dt.timedelta(days=13)
+    due = [first + dt.timedelta(days=i) for i in range((max(delivered) - first).days + 1)]
+
+    def sees(date: dt.date, days: list[dt.date]) -> bool:
+        return any(date - dt.timedelta(days=13) <= d <= date for d in days)
+
+    return [d for d in due if sees(d, touched) or (d not in charted and sees(d, delivered))]
+
+
 def delivery_triggered_charts(spark: SparkSession, stream: DataFrame, resources: DataFrame,
                               artist_names: DataFrame, charts: PartitionedTable, mirror: PartitionedTable,
                               first_report_date: dt.date | None = None, top_k: int = DEFAULT_TOP_K,
                               rank_cap: int = DEFAULT_RANK_CAP, checkpoint: str | None = None) -> StreamRun:
     """Rebuilds the country chart of every report date a batch affects, from the days seen so far.
 
-    A batch touching day t affects each delivered report date D with D-13 <= t <= D. Report dates
-    start at ``first_report_date``, by default thirteen days after the first day seen.
+    A batch touching day t affects each report date D with D-13 <= t <= D. Report dates ``first_report_date``, by default thirteen days after the first day seen, and end with the last.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         days, _ = merge_into_mirror(mirror, batch, batch_id)
         if not days:
             return
-        delivered = set(mirror.partitions())
-        first = first_report_date or (min(delivered) + dt.timedelta(days=13))
-        affected = sorted(
-            d for d in delivered
-            if d >= first and any(d - dt.timedelta(days=13) <= t <= d for t in days)
-        )
+        affected = _dates_to_chart(mirror.partitions(), days, charts.partitions(), first_report_date)
         if not affected:
             return
-        plays = mirror.read().drop(BATCH)
-        end = affected[-1] + dt.timedelta(days=1)
-        base = velocity_base(plays, resources, artist_names, start=affected[0], end=end)
-        base = base.where(F.col("report_date").isin(affected)).checkpoint(eager=True)
-        produced = [r[0] for r in base.select("report_date").distinct().collect()]
-        charts.overwrite_partitions(country_chart(base, MAIN_FEED, top_k, rank_cap), affected, produced)
+        seen = SimpleNamespace(plays=mirror.read().drop(BATCH), track_resources=resources, artist_names=artist_names)
+        refresh_charts(seen, charts, affected, top_k=top_k, rank_cap=rank_cap)
 
     return StreamRun(_start(stream, handle, checkpoint, spark, "chart_stream"), charts)
 
@@ -166,6 +172,6 @@ def running_daily_counts(spark: SparkSession, stream: DataFrame, counts: Partiti
             same_key = term if same_key is None else same_key & term
         kept = old.join(new, same_key, "left_anti")
         merged = kept.unionByName(updated.select(*counts.columns)).checkpoint(eager=True)
-        counts.overwrite_partitions(merged, days)
+        counts.overwrite_partitions(merged, days, days)
 
     return StreamRun(_start(running, handle, checkpoint, spark, "count_stream", output_mode="update"), counts)

@@ -48,6 +48,11 @@ PAIRS = {
     "run_query": (archive_runs.run_query, archive_sql.RUN_QUERY_SQL),
     "daily_velocity_charts": (chart_runs.daily_velocity_charts, chart_sql.TRENDING_COUNTRIES_SQL),
     "table_row_counts": (archive_runs.table_row_counts, chart_sql.TABLE_ROW_COUNTS_SQL),
+    "chart_ndjson_export": (chart_runs.chart_ndjson_export, chart_sql.TRENDING_COUNTRIES_SQL),
+    "artist_velocity": (chart_runs.artist_velocity, chart_sql.ARTIST_VELOCITY_SQL),
+    "chart_history": (chart_runs.chart_history, chart_sql.CHART_HISTORY_SQL),
+    "release_performance": (chart_runs.release_performance, chart_sql.RELEASE_PERFORMANCE_SQL),
+    "feed_comparison": (chart_runs.feed_comparison, chart_sql.FEED_COMPARISON_SQL),
     "rank_ties": (archive_runs.rank_ties, chart_sql.RANK_TIES_SQL),
 }
 
@@ -73,5 +78,7 @@ def test_odd_rows(spark, odd, name):
 def test_backfills_equal_reference(spark, tiny):
     assert compare_with_sql(chart_runs.velocity_base_backfill(spark, tiny), tiny,
                             chart_sql.VELOCITY_BASE_BACKFILL_SQL) is None
+    assert compare_with_sql(chart_runs.velocity_charts_backfill_postal(spark, tiny), tiny,
+                            chart_sql.TRENDING_COUNTRIES_POSTAL_BACKFILL_SQL) is None
     assert compare_with_sql(chart_runs.trending_regions_backfill(spark, tiny), tiny,
                             chart_sql.TRENDING_REGIONS_BACKFILL_SQL) is None
