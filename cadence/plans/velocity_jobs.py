@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadence.functions.columns import MAIN_FEED, POSTAL_FEED, DateLike, Feed, as_date
-from cadence.operators.charts import (DEFAULT_RANK_CAP, DEFAULT_TOP_K, REGION_COUNTRIES, chart_entries, chart_of_entries,
+from cadence.operators.charts import (DEFAULT_RANK_CAP, DEFAULT_TOP_K, REGION_COUNTRIES, chart_entries,
                                       trending_chart, valid_regions)
 from cadence.operators.postal import velocity_base_postal
 from cadence.operators.velocity import velocity_base
@@ -173,10 +173,12 @@ def stored_entries(base: DataFrame, feed: Feed, regions: bool) -> DataFrame:
 
 def _store_chart(table: PartitionedTable, base: DataFrame, dates: list[dt.date], feed: Feed, regions: bool,
                  top_k: int, rank_cap: int) -> None:
-    entries = stored_entries(base, feed, regions)
+    """Charts of a stored ``base``, which is read several times."""
+    shown = valid_regions(base, REGION_COUNTRIES if feed is MAIN_FEED else None) if regions else base
     # One value per report date. Every market with an entry has a rank-1 entry, so these dates have charts.
-    produced = [r[0] for r in entries.select("report_date").distinct().collect()]
-    table.overwrite_partitions(chart_of_entries(entries, feed, regions, top_k, rank_cap), dates, produced)
+    produced = [r[0] for r in shown.select("report_date").distinct().collect()]
+    chart = trending_chart(shown, feed, regions, top_k, rank_cap)
+    table.overwrite_partitions(chart, dates, produced)
 
 
 def refresh_charts(inputs: InputTables, table: PartitionedTable, dates: Iterable[DateLike], feed: Feed = MAIN_FEED,
@@ -184,7 +186,7 @@ def refresh_charts(inputs: InputTables, table: PartitionedTable, dates: Iterable
     """Rebuilds one stored chart for the listed report dates, without a stored base."""
     days = sorted({_day(d) for d in dates})
     if days:
-        _store_chart(table, build_listed_base(inputs, feed, days), days, feed, regions, top_k, rank_cap)
+        _store_chart(table, stored(build_listed_base(inputs, feed, days), "velocity_base"), days, feed, regions, top_k, rank_cap)
 
 
 def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike, end: DateLike,
@@ -194,8 +196,8 @@ def chart_backfill(inputs: InputTables, table: PartitionedTable, start: DateLike
 
     Ranks, moments and the top-k cut are taken per report date and market, never across dates.
     """
-    _store_chart(table, build_base(inputs, feed, start=start, end=end), report_dates(start, end), feed, regions,
-                 top_k, rank_cap)
+    base = stored(build_base(inputs, feed, start=start, end=end), "velocity_base")
+    _store_chart(table, base, report_dates(start, end), feed, regions, top_k, rank_cap)
     return table.read()
 
 
