@@ -3,7 +3,8 @@
 Runs of WINDOW words are the edges of a De Bruijn graph. An edge seen before leads back to its first
 place. Edges that follow each other there as they do here form one unbranched path, which is kept as one
 span, and a join brings the spans to their texts. To meet without sending every edge on its own, edges
-travel in runs that share an anchor, the least hash of the short word groups inside each of them.
+travel in runs that share an anchor, the least hash of the short word groups inside each of them. Edges
+around a line that very many documents hold would all share its anchor; those go by their own hash instead.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.frames import add_columns, free_name, text_steps
-from cadence.llm.words import find_words, mix, range_hashes, word_hashes
+from cadence.llm.words import Words, find_words, mix, range_hashes, word_hashes
 from cadence.sources.tables import read_table
 
 #: Words of the groups that anchors are chosen from.
 GROUP = 6
 #: Bytes of an edge's hash that travel. Hashes only meet under one anchor, whose 31 bits count as well.
 HASH_BYTES = 7
+#: Runs of one anchor that may meet in a task.
+MOST_RUNS = 10_000
+#: Anchors that are counted at once in a task.
+COUNTED_AT_ONCE = 1 << 22
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,13 +71,66 @@ def _unpacked(values: list[bytes]) -> np.ndarray:
 RUN_COLUMNS = "anchor int, text_key long, start int, edges int, hashes binary"
 
 
-def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
-    """Paths of repeated edges: ``doc_id``, ``text_key``, ``start`` (first word) and ``edges``.
+class Edges(NamedTuple):
+    words: Words
+    row: np.ndarray  # text of each word
+    begins: np.ndarray  # first word of each edge
+    codes: np.ndarray  # hash of each word
+    anchors: np.ndarray  # anchor of each edge
 
-    ``docs`` has ``doc_id``, ``text`` and ``text_key``. The first place of an edge, by id, text and word,
-    is not reported.
+
+def _edges(texts: list[bytes], window: int) -> Edges:
+    words = find_words(texts)
+    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    begins = np.flatnonzero(row[:len(row) - window + 1] == row[window - 1:]) if len(row) >= window else np.zeros(0, np.int64)
+    if not len(begins):
+        return Edges(words, row, begins, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    codes = word_hashes(words)
+    groups = range_hashes(codes, np.arange(len(codes) - GROUP + 1), np.arange(GROUP, len(codes) + 1))
+    return Edges(words, row, begins, codes, _least_of(groups, window - GROUP + 1)[begins])
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The 31 bits of anchors that travel."""
+    return (keys >> np.uint64(33)).astype(np.int32)
+
+
+def frequent_anchors(docs: DataFrame, window: int, most_runs: int) -> np.ndarray:
+    """The anchors of more than ``most_runs`` runs in ``text``, cut to 31 bits, in order.
+
+    Each task leaves out anchors that are rare among those it counts at once, so that few are sent.
+    """
+    least = max(2, most_runs // 1000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def often() -> pa.RecordBatch:
+            anchors, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(anchors[counts >= least]), pa.array(counts[counts >= least])], names=["anchor", "runs"])
+
+        for batch in batches:
+            for _, texts in text_steps(batch.column("text")):
+                edges = _edges(texts, window)
+                starts, _ = _runs(edges.begins, edges.anchors)
+                held.append(_short(edges.anchors[starts]))
+                if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                    yield often()
+        yield often()
+
+    counted = docs.select("text").mapInArrow(count, "anchor int, runs long").groupBy("anchor").agg(F.sum("runs").alias("runs"))
+    return np.sort(counted.where(F.col("runs") > most_runs).select("anchor").toPandas()["anchor"].to_numpy(np.int32))
+
+
+def edge_runs(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    """The edges of ``docs`` in runs of one anchor: ``doc_id`` and RUN_COLUMNS.
+
+    Edges of an anchor with more than ``most_runs`` runs are sent one by one, with their own hash as the
+    anchor, so that only equal ones meet.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_anchors(docs, window, most_runs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,16 +138,12 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
             plain_ids = ids.to_pylist()
             for first, texts in text_steps(batch.column("text")):
                 rows = sorted(range(first, first + len(texts)), key=lambda i: (plain_ids[i] is not None, plain_ids[i] or 0, text_keys[i]))
-                words = find_words([texts[i - first] for i in rows])
-                counts = np.diff(words.first)
-                row = np.repeat(np.arange(len(rows)), counts)
-                begins = np.flatnonzero(row[:len(row) - window + 1] == row[window - 1:]) if len(row) >= window else np.zeros(0, np.int64)
+                words, row, begins, codes, anchors = _edges([texts[i - first] for i in rows], window)
                 if not len(begins):
                     continue
-                codes = word_hashes(words)
                 hashes = range_hashes(codes, begins, begins + window)
-                groups = range_hashes(codes, np.arange(len(codes) - GROUP + 1), np.arange(GROUP, len(codes) + 1))
-                anchors = _least_of(groups, window - GROUP + 1)[begins]
+                if len(frequent.value):
+                    anchors = np.where(np.isin(_short(anchors), frequent.value), mix(hashes + anchors), anchors)
                 # rows of one id and text are one document
                 same = [i > 0 and plain_ids[rows[i]] == plain_ids[rows[i - 1]] and text_keys[rows[i]] == text_keys[rows[i - 1]] for i in range(len(rows))]
                 number = np.cumsum(~np.array(same))
@@ -104,11 +159,22 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
                     keys = anchors[chosen[starts]] if own else mix(hashes[chosen[starts]] + at.astype(np.uint64))
                     picked = np.array(rows)[row[at]]
                     yield pa.RecordBatch.from_arrays([
-                        ids.take(pa.array(picked)), pa.array((keys >> np.uint64(33)).astype(np.int32)), batch.column("text_key").take(pa.array(picked)),
+                        ids.take(pa.array(picked)), pa.array(_short(keys)), batch.column("text_key").take(pa.array(picked)),
                         pa.array((at - words.first[row[at]]).astype(np.int32)), pa.array((0 if own else 1) * (ends - starts).astype(np.int32)),
                         _packed(hashes[chosen], starts, ends) if own else pa.array([b""] * len(starts), pa.binary()),
                     ], names=["doc_id", "anchor", "text_key", "start", "edges", "hashes"])
 
+    return docs.select("doc_id", "text", "text_key").mapInArrow(cut, f"doc_id {id_type}, {RUN_COLUMNS}")
+
+
+def repeated_edges(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    """Paths of repeated edges: ``doc_id``, ``text_key``, ``start`` (first word) and ``edges``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``text_key``. The first place of an edge, by id, text and word,
+    is not reported.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
@@ -151,8 +217,7 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield later(pa.Table.from_batches(held))
 
-    runs = docs.select("doc_id", "text", "text_key").mapInArrow(cut, f"doc_id {id_type}, {RUN_COLUMNS}")
-    return (runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
+    return (edge_runs(docs, window, most_runs).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
             .mapInArrow(meet, f"doc_id {id_type}, text_key long, start int, edges int"))
 
 

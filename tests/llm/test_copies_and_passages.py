@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cadence.llm import near_copies, repeated_passages
 from cadence.llm.components import connected_components
@@ -48,6 +51,21 @@ def test_cut_texts_keep_their_spaces_and_emptied_rows_go(documents, made_up_text
     assert whole and all(cut[i] == texts[i] for i in whole)
 
 
+def test_documents_around_a_common_line_do_not_meet_in_one_group(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+    line, passage = some(9), some(25)
+    texts = [(i, f"{some(20)} {line} {some(20)} {passage if i % 9 == 0 else ''}") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text_key", F.xxhash64("text")).repartition(4)
+    largest = lambda **most: repeated_passages.edge_runs(docs, 20, **most).groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert largest() >= 100 and largest(most_runs=50) <= 50
+    removed = {}
+    for r in repeated_passages.repeated_edges(docs, 20, most_runs=20).collect():
+        removed.setdefault(r["doc_id"], set()).update(range(r["start"], r["start"] + r["edges"] + 19))
+    left = {i: " ".join(w for k, w in enumerate(t.split()) if k not in removed.get(i, ())) for i, t in texts}
+    assert removed and left == words_left(texts)
+
+
 def test_near_copies_are_all_pairs_within_the_radius(documents, made_up_texts):
     prints = {i: plain_fingerprint(t) for i, t in made_up_texts}
     group = {i: i for i in prints}
