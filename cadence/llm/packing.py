@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import stored
+from cadence.llm.frames import free_name, stored
 from cadence.llm.tokens import library_texts, tokenizer_file
 from cadence.sources.tables import read_table
 
-#: Pieces that are packed together; one more sequence than needed per so many is the price at most.
+#: Pieces that are packed together.
 BLOCK_PIECES = 30_000
+#: Sequences filled less than this are opened once more, to meet those of other blocks.
+WELL_FILLED = 0.9
 PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -149,14 +151,35 @@ def evolve(sizes: np.ndarray, capacity: int, elites: list[np.ndarray], seed: int
     return out
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, eras: int = 2, generations: int = 6) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, eras: int = 2, generations: int = 6,
+                block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
 
-    Blocks of BLOCK_PIECES pieces are packed on their own, each by all islands, so that no task grows with
-    the data. Equal pieces, as of repeated rows, are packed one by one.
+    Blocks of about ``block_pieces`` pieces are packed on their own, each by all islands, so that no task
+    grows with the data. Pieces are dealt evenly to the blocks, so that each has the mix of lengths of them
+    all, however they are stored. Poorly filled sequences of all blocks are then packed once more together,
+    which counts if it takes fewer. Equal pieces, as of repeated rows, are packed one by one.
     """
-    spark = pieces.sparkSession
-    names = pieces.columns
+    filled, names = free_name(pieces, "filled"), [*pieces.columns, "sequence_id", "offset"]
+
+    def pack(some: DataFrame, blocks: int) -> DataFrame:
+        return _pack_blocks(some.repartition(max(1, blocks)), capacity, islands, eras, generations, block_pieces, filled)
+
+    blocks = -(-pieces.count() // block_pieces)
+    packed = pack(pieces, blocks)
+    if blocks <= 1:
+        return packed.select(names)
+    packed = stored(packed, "packed")
+    poor = packed.where(F.col(filled) < WELL_FILLED * capacity)
+    again = stored(pack(poor.select(pieces.columns), -(-poor.count() // block_pieces)), "packed-again")
+    if again.select("sequence_id").distinct().count() >= poor.select("sequence_id").distinct().count():
+        return packed.select(names)
+    again = again.withColumn("sequence_id", F.col("sequence_id") + F.lit(1 << 62))
+    return packed.where(F.col(filled) >= WELL_FILLED * capacity).unionByName(again).select(names)
+
+
+def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, eras: int, generations: int, block_pieces: int, filled: str) -> DataFrame:
+    """Packs each partition as a block, or as several if it is large; ``filled`` names the column of a sequence's tokens."""
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -174,9 +197,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, eras: int =
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, rows]) if held is not None else rows
-            while len(held) >= 2 * BLOCK_PIECES:
-                yield row(held.slice(0, BLOCK_PIECES), made)
-                held, made = held.slice(BLOCK_PIECES), made + 1
+            while len(held) >= 2 * block_pieces:
+                yield row(held.slice(0, block_pieces), made)
+                held, made = held.slice(block_pieces), made + 1
         if held is not None and len(held):
             yield row(held, made)
 
@@ -212,11 +235,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, eras: int =
                 first = np.flatnonzero(np.concatenate([[True], np.diff(bins[order]) != 0]))
                 offsets = np.empty(len(bins), np.int64)
                 offsets[order] = before - np.repeat(before[first], np.diff([*first, len(bins)]))
-                rows = rows.append_column("sequence_id", pa.array((number >> 32 << 40) + ((number & 0xFFFFFFFF) * 2 * BLOCK_PIECES) + bins))
+                rows = rows.append_column("sequence_id", pa.array((number >> 32 << 40) + ((number & 0xFFFFFFFF) * 2 * block_pieces) + bins))
+                rows = rows.append_column(filled, pa.array(np.bincount(bins, weights=lengths).astype(np.int64)[bins]))
                 yield from rows.append_column("offset", pa.array(offsets)).combine_chunks().to_batches()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return blocks.join(winners, "block").select("block", "rows", "best").mapInArrow(unfold, f"{fields}, sequence_id long, offset long").select(*names, "sequence_id", "offset")
+    return blocks.join(winners, "block").select("block", "rows", "best").mapInArrow(unfold, f"{fields}, sequence_id long, {filled} long, offset long")
 
 
 def pack_texts(docs: DataFrame, path: str, capacity: int = 1024) -> DataFrame:

@@ -74,6 +74,18 @@ def test_packed_sequences_hold_every_piece_once(vocabularies, documents, made_up
     assert len(sequences) <= 1.02 * packing.fewest(np.array([r["length"] for r in rows]), 256) + 1
 
 
+@pytest.mark.parametrize("most", [{}, {"block_pieces": 100}])
+def test_pieces_stored_by_length_share_sequences(spark, most):
+    lengths = spark.range(0, 800, 1, 4).selectExpr("id AS doc_id", "IF(id < 400, 600L, 400L) AS length")
+    rows = packing.pack_pieces(lengths, 1024, **most).collect()
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    assert sorted(r["doc_id"] for r in rows) == list(range(800))
+    assert all(sorted(s)[0][0] == 0 and sum(n for _, n in s) <= 1024 for s in sequences.values())
+    assert len(sequences) <= 404
+
+
 def test_crossover_keeps_every_piece():
     rng = np.random.default_rng(3)
     sizes = rng.integers(1, 100, 500).tolist()
