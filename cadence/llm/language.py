@@ -128,14 +128,15 @@ def word_scores(points: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, n
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language number of each word with the greatest sum of scores less ``penalty`` per switch.
 
-    No stretch of words that gains at most ``penalty`` in another language is worth a switch, so a text
-    without a better stretch keeps one language throughout; others go through the Viterbi recursion.
+    Two or more stretches in other languages than the main one cost at least half a ``penalty`` each, as they
+    may adjoin. So a text in which no stretch gains more than that keeps one language throughout; others
+    go through the Viterbi recursion.
     """
     count, languages = scores.shape
     main = int(np.argmax(scores.sum(axis=0)))
     gains = np.zeros((count + 1, languages))
     np.cumsum(scores - scores[:, main:main + 1], axis=0, out=gains[1:])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty:
+    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
         return np.full(count, main)
     came_from = np.empty((count, languages), np.int64)
     same = list(range(languages))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,16 @@ def test_quality_counts_and_held_out_verdicts(spark):
     assert counts == {1: (0, 0, 0, 0, 0, True, False), 2: (0, 0, 0, 0, 0, True, False), 3: (4, 6, 2, 1, 0, True, False), 4: (90, 90, 0, 0, 90, True, False)}
 
 
+def test_the_best_path_is_best_among_all():
+    assert language.best_path(np.array([[0.0, -30, -12], [-30, 0, -12]]), 20.0).tolist() == [0, 1]
+    rng = np.random.default_rng(7)
+    value = lambda scores, path: sum(scores[i, k] for i, k in enumerate(path)) - 20 * sum(a != b for a, b in itertools.pairwise(path))
+    for _ in range(300):
+        scores = rng.uniform(-30, 0, (4, 3))
+        best = max(value(scores, path) for path in itertools.product(range(3), repeat=4))
+        assert value(scores, language.best_path(scores, 20.0)) == pytest.approx(best)
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(6)
     words = {"aa": ["tkir", "tkorn", "skatl", "rtuk"], "bb": ["eloa", "uioma", "aleio", "omau"], "cc": ["где", "это", "был", "они"]}
