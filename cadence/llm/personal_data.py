@@ -71,13 +71,15 @@ def find_patterns(text: str) -> list[Span]:
 
 
 #: Words of a line near one that may hold personal data make a chain for the field.
-TELLING = re.compile(r"[0-9@]")
+TELLING = re.compile(r"[0-9@=:]|password|passwd|secret|token|api_?key", re.I)
 WORD = re.compile(r"\S+")
 MOST_WORDS = 4
 REACH = 3
 OTHER = len(KINDS)
 #: Credentials written as such teach the field what a secret looks like.
 CREDENTIAL = re.compile(r"\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9/+_-]{8,}[\"']?|\bAKIA[A-Z0-9]{12,}\b", re.I)
+#: A credential's name and the first character of its value, which may be of letters alone.
+ASSIGNED = re.compile(r"(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[^\s=:]", re.I)
 RUN = re.compile(r"[A-Za-z0-9]+")
 EDGE = "\"'.,;:!?()[]{}<>"
 
@@ -102,6 +104,8 @@ class Chain:
         out.append("no at sign" if "@" not in text else "mail" if MAIL_HOST.search(text, text.find("@") + 1) else "at sign")
         if re.search(r"[=:]", text):
             out.append("assignment")
+        if ASSIGNED.search(text):
+            out.append("credential")
         if text.startswith("+") or self.text[self.words[first][0]] == "+":
             out.append("plus")
         if count and re.fullmatch(r"[\s().+0-9-]+", text):

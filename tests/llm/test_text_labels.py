@@ -42,6 +42,18 @@ def test_the_field_adds_to_the_patterns_and_masks(spark):
     assert none.count() == 0 and none.columns == docs.columns
 
 
+def test_credentials_of_letters_alone_are_masked(spark):
+    # the passwords are made up for the test
+    rng = random.Random(3)
+    letters = lambda low, high: "".join(rng.choices("aeioulmnrst", k=rng.randint(low, high)))
+    lines = [f"{letters(2, 8)} {letters(2, 8)} password{sign}{letters(12, 20)} {letters(2, 8)}" for sign in ("=", ": ") for _ in range(60)]
+    lines += [f"{letters(2, 8)} {letters(2, 8)}: {letters(2, 8)} {letters(2, 8)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs, personal_data.train_field(docs)).collect()}
+    assert all("[secret]" in masked[i] and "password" not in masked[i] for i in range(120))
+    assert all(masked[i] == lines[i] for i in range(120, 180))
+
+
 def quality_rows(count):
     rng = random.Random(4)
     good, bad = [f"{c}en{d}" for c in "abcdfg" for d in "rstlmn"], [f"{c}xq{d}" for c in "abcdfg" for d in "zkjvwy"]
