@@ -22,9 +22,8 @@ from cadence.llm.frames import stored
 from cadence.llm.numbering import numbered
 
 ARITY = 8
-#: Levels that one task builds at once, and the nodes below them.
+#: Levels that one task builds at once.
 HEIGHT = 3
-BLOCK = ARITY**HEIGHT
 
 PATH = "array<struct<before:string,after:string>>"
 PATHS = f"tree string, position long, digest string, path {PATH}, subroot string, root string"
@@ -43,10 +42,10 @@ def parent(children: tuple[Node, ...]) -> Node:
     return Node(hashed("".join(c.digest for c in children)), children)
 
 
-def height(total: int) -> int:
-    """Levels above ``total`` nodes within one block: all of a block's levels, or fewer if one node is left before."""
+def levels_above(total: int, most: int) -> int:
+    """Levels of one block above ``total`` nodes: ``most``, or fewer if one node is left before."""
     levels = 0
-    while levels < HEIGHT and ARITY**levels < total:
+    while levels < most and ARITY**levels < total:
         levels += 1
     return levels
 
@@ -91,24 +90,25 @@ def row_digest(columns: dict[str, Column]) -> Column:
     return F.sha2(F.concat(*[F.when(t.isNull(), "-").otherwise(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t)) for t in text]), 256)
 
 
-def _tops(nodes: DataFrame) -> DataFrame:
+def _tops(nodes: DataFrame, most: int) -> DataFrame:
     """The top node of every block: ``tree``, ``position``, ``total``, ``digest``."""
+    block = ARITY**most
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
         total, at = rows["total"][0].as_py(), rows["position"][0].as_py()
-        return pa.table({"tree": rows["tree"][:1], "position": [at // BLOCK], "total": [-(-total // BLOCK)],
-                         "digest": [grow(rows["digest"].to_pylist(), height(total)).digest]})
+        return pa.table({"tree": rows["tree"][:1], "position": [at // block], "total": [-(-total // block)],
+                         "digest": [grow(rows["digest"].to_pylist(), levels_above(total, most)).digest]})
 
-    return (nodes.select("tree", "position", "total", "digest").groupBy("tree", F.expr(f"position div {BLOCK}"))
+    return (nodes.select("tree", "position", "total", "digest").groupBy("tree", F.expr(f"position div {block}"))
             .applyInArrow(build, "tree string, position long, total long, digest string"))
 
 
-def _stages(nodes: DataFrame) -> list[DataFrame]:
+def _stages(nodes: DataFrame, most: int) -> list[DataFrame]:
     """``nodes``, the tops of their blocks, the tops of those, and so on, until each tree has one node."""
-    out = [nodes, stored(_tops(nodes), "tree")]
+    out = [nodes, stored(_tops(nodes, most), "tree")]
     while not out[-1].where("total > 1").isEmpty():
-        out.append(stored(_tops(out[-1]), "tree"))
+        out.append(stored(_tops(out[-1], most), "tree"))
     return out
 
 
@@ -116,32 +116,32 @@ def _upper(top: dict) -> list[tuple[str, str]]:
     return [(p["before"], p["after"]) for p in top["path"]]
 
 
-def _blocks_below(nodes: DataFrame, above: DataFrame):
+def _blocks_below(nodes: DataFrame, above: DataFrame, most: int):
     """Each block of ``nodes`` with its top node in ``above``."""
-    return nodes.groupBy("tree", F.expr(f"position div {BLOCK}")).cogroup(above.groupBy("tree", "position"))
+    return nodes.groupBy("tree", F.expr(f"position div {ARITY**most}")).cogroup(above.groupBy("tree", "position"))
 
 
-def _with_paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _with_paths(nodes: DataFrame, above: DataFrame, most: int) -> DataFrame:
     """``nodes`` with the path of each to the root, and the roots that its block's top in ``above`` knows."""
 
     def extend(nodes: pa.Table, above: pa.Table) -> pa.Table:
         nodes, (top,) = nodes.sort_by("position"), above.to_pylist()
-        levels = height(nodes["total"][0].as_py())
+        levels = levels_above(nodes["total"][0].as_py(), most)
         tree, upper = grow(nodes["digest"].to_pylist(), levels), _upper(top)
         paths = [[{"before": b, "after": a} for b, a in siblings(tree, levels, i) + upper] for i in range(len(nodes))]
         return pa.table({"tree": nodes["tree"], "position": nodes["position"], "digest": nodes["digest"],
                          "path": pa.array(paths, above.schema.field("path").type),
                          **{c: pa.array([top[c]] * len(nodes), pa.string()) for c in ("subroot", "root")}})
 
-    return _blocks_below(nodes.select("tree", "position", "total", "digest"), above).applyInArrow(extend, PATHS)
+    return _blocks_below(nodes.select("tree", "position", "total", "digest"), above, most).applyInArrow(extend, PATHS)
 
 
-def _rows_checked(leaves: DataFrame, above: DataFrame) -> DataFrame:
+def _rows_checked(leaves: DataFrame, above: DataFrame, most: int) -> DataFrame:
     """The result for every leaf, from its block and the path of the block's top."""
 
     def check(leaves: pa.Table, above: pa.Table) -> pa.Table:
         leaves, (top,) = leaves.sort_by("position"), above.to_pylist()
-        levels, upper = height(leaves["total"][0].as_py()), _upper(top)
+        levels, upper = levels_above(leaves["total"][0].as_py(), most), _upper(top)
         digests, found = leaves["digest"].to_pylist(), leaves["found"].to_pylist()
         tree = grow(digests, levels)
         unchanged, shared = continued(tree.digest, upper), "".join(b + a for b, a in upper)
@@ -154,11 +154,11 @@ def _rows_checked(leaves: DataFrame, above: DataFrame) -> DataFrame:
                          "proof_sha256": proofs, "folded_root": pa.array(folded, pa.string()), "verified": [f == top["root"] for f in folded]})
 
     id_type = leaves.schema["doc_id"].dataType.simpleString()
-    return _blocks_below(leaves, above).applyInArrow(
+    return _blocks_below(leaves, above, most).applyInArrow(
         check, f"doc_id {id_type}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
 
 
-def verify_rows(rows: DataFrame, group: str = "lang") -> DataFrame:
+def verify_rows(rows: DataFrame, group: str = "lang", height: int = HEIGHT) -> DataFrame:
     """Builds the manifest of ``rows`` and checks what was found later against it.
 
     ``rows`` have a ``doc_id``, the ``group`` by which the tree is divided, the row's recorded ``leaf`` and the one
@@ -169,19 +169,21 @@ def verify_rows(rows: DataFrame, group: str = "lang") -> DataFrame:
     Leaves lie in order of ``doc_id``, null first; equal ids in order of their leaves. Groups are ordered by the
     bytes of their names, null first. Repeated rows are leaves of their own. A null ``found`` means that the row is
     gone: it has no folded root and isn't verified. Without rows the result is empty. Other columns are ignored.
+
+    One task hashes ``height`` levels at once, so a block has 8**height leaves.
     """
     # a sign before each name tells null from the empty string and keeps the order
     tree = F.when(F.col(group).isNull(), "").otherwise(F.concat(F.lit("+"), F.col(group).cast("string")))
     leaves = stored(rows.select("doc_id", tree.alias("tree"), F.col("leaf").alias("digest"), "found"), "leaves")
-    groups = _stages(numbered(leaves, ["tree"], ["doc_id", "digest"]))
+    groups = _stages(numbered(leaves, ["tree"], ["doc_id", "digest"]), height)
     names = stored(numbered(groups[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["tree"], ["name"]), "groups")
-    over_groups = _stages(names.drop("name"))
+    over_groups = _stages(names.drop("name"), height)
     top = over_groups[-1].select("tree", "position", F.from_json(F.lit("[]"), PATH).alias("path"),
                                  F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"))
     for nodes in over_groups[-2::-1]:
-        top = stored(_with_paths(nodes, top), "paths")
+        top = stored(_with_paths(nodes, top, height), "paths")
     top = top.join(names.select("position", "name"), "position").select(
         F.col("name").alias("tree"), F.lit(0).cast("long").alias("position"), "path", F.col("digest").alias("subroot"), "root")
     for nodes in groups[-2:0:-1]:
-        top = stored(_with_paths(nodes, top), "paths")
-    return _rows_checked(groups[0], top)
+        top = stored(_with_paths(nodes, top, height), "paths")
+    return _rows_checked(groups[0], top, height)
