@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import stored
+from cadence.sources.storage import stored
 
 #: A turn is <|role|>, a line break, the text, and <|end|> with a line break.
 OPEN, CLOSE, END = "<|", "|>\n", "<|end|>\n"

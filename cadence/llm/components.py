@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import stored
+from cadence.sources.storage import stored
+
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.frames import map_batches
 from cadence.llm.numbering import numbered
 from cadence.llm.tokens import library_texts, tokenizer_file
 from cadence.sources.tables import read_table
@@ -61,7 +62,7 @@ def cut_texts(docs: DataFrame, path: str, longest: int = 2048, end_id: int = 1)
             yield pieces()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
+    return map_batches(docs.select("doc_id", "text"), cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
 
 
 def bucket_sequences(pieces: DataFrame, batch_tokens: int = 1 << 19) -> DataFrame:

@@ -1,28 +1,52 @@
-"""Helpers the text operators share: Arrow-batched columns and stored intermediate tables."""
+"""Helpers the text operators share: Arrow batches, the columns made from them, and the memory they leave."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cadence.sources.storage import new_location
-
 #: Characters of text that one step handles at once; a longer text is a step of its own.
 STEP_CHARS = 1_000_000
+#: Empties what this Python process remembers from batch to batch.
+FORGET: list[Callable[[], None]] = []
+
+
+def free_memory() -> None:
+    """Gives back what a finished task filled. Spark keeps its Python workers, which otherwise hold on to it."""
+    for forget in FORGET:
+        forget()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)``, after which each task frees its memory."""
+
+    def run_and_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            free_memory()
+
+    return df.mapInArrow(run_and_free, schema)
 
 
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, list]], ddl: str,
                 keep: list[str] | None = None) -> DataFrame:
     """``df`` with the columns of ``ddl``, which ``compute`` makes from each Arrow batch.
 
-    An existing column of the same name is replaced. ``keep`` lists the input columns to return; by
+    An existing column of the same name, in any case, is replaced. ``keep`` lists the input columns to return; by
     default all are.
     """
     added = StructType.fromDDL(ddl)
-    kept = [f for f in df.schema.fields if f.name not in added.names and (keep is None or f.name in keep)]
+    replaced = set(map(str.lower, added.names))
+    kept = [f for f in df.schema.fields if f.name.lower() not in replaced and (keep is None or f.name in keep)]
     schema = StructType([*kept, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +59,7 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, lis
             arrays += [pa.array(made[f.name], type=types.field(f.name).type) for f in added.fields]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -57,14 +81,3 @@ def text_steps(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         size += len(text)
     if texts:
         yield first, texts
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new Parquet table in the shared work folder, and read from there.
-
-    Cuts the lineage: a lost executor costs no recomputation of what came before.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_location(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

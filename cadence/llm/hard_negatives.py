@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.frames import map_batches
 from cadence.llm.numbering import numbered
 
 #: Rows of a tile.
@@ -141,7 +142,7 @@ def tiles(rows: DataFrame, size: int) -> DataFrame:
                         writer.write_table(part)
                     yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["tile"])
 
-    return numbered(rows.mapInArrow(pack, "tile binary"))
+    return numbered(map_batches(rows, pack, "tile binary"))
 
 
 def compare(anchors: DataFrame, candidates: DataFrame, find: Callable[[Heaps, pa.Table, pa.Table], None], keys: list[str]) -> DataFrame:
@@ -176,7 +177,7 @@ def compare(anchors: DataFrame, candidates: DataFrame, find: Callable[[Heaps, pa
                 find(heaps, *(pa.ipc.open_stream(t.as_buffer()).read_all() for t in both))
         yield found()
 
-    return pairs.mapInArrow(run, ", ".join(f"{c} long" for c in [*keys, "vec_id", "score"]))
+    return map_batches(pairs, run, ", ".join(f"{c} long" for c in [*keys, "vec_id", "score"]))
 
 
 def usable_rows(vectors: DataFrame, scale: int) -> DataFrame:

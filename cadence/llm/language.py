@@ -7,6 +7,7 @@ language, and a Viterbi pass with a penalty for every switch chooses the languag
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import add_columns, text_steps
+from cadence.llm.frames import add_columns, free_name, map_batches, text_steps
 from cadence.sources.tables import read_table
 
 #: First code point of each script range; the number of the last start not above it names the script.
@@ -35,7 +36,8 @@ SCRIPT_STARTS = np.array([
     0xD7B0,  # the rest
 ])
 LATIN_TOO = 9  # the additional marks count as Latin
-LETTER = re.compile(r"[^\W\d_]")
+#: A letter, or another sign that counts as one in words, such as a fraction.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 IMPOSSIBLE = np.float32(-60)
@@ -47,6 +49,10 @@ class LanguageModel(NamedTuple):
     scripts: np.ndarray  # whether each script (rows) is used in each language
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def _triples(points: np.ndarray) -> np.ndarray:
     """Bucket of each code point with the one before and the one after it."""
     p = np.concatenate([[32], points, [32]]).astype(np.uint32)
@@ -97,7 +103,7 @@ def train_languages(labelled: DataFrame, sample_docs: int = 3000) -> LanguageMod
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(at), "bucket": at, "n": total[at]})
 
-    found = (chosen.mapInArrow(count, "lang string, bucket long, n long")
+    found = (map_batches(chosen, count, "lang string, bucket long, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros((BUCKETS + len(SCRIPT_STARTS), len(languages)))
     table[found["bucket"], np.searchsorted(languages, found["lang"])] = found["n"]
@@ -154,19 +160,11 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0,
-                       keep: list[str] | None = None) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``lang_spans`` to rows with a ``text``.
-
-    ``lang_pred`` covers most of the text's characters (ties: the first by name), ``score`` is the share
-    it covers, and ``lang_spans`` lists the spans as (first word, end word, language). A null text, an
-    empty one or one without a letter gets ``und``, score 0 and no spans, as does every text if no
-    language was learned. Rows are judged one by one, so repeated rows get the same result; input
-    columns named like a result are replaced.
-    """
-    model = docs.sparkSession.sparkContext.broadcast(model)
+def _labels(spark: SparkSession, model: LanguageModel, penalty: float) -> Callable[[pa.RecordBatch], dict[str, list]]:
+    """What makes the results of identify_languages from a batch of texts."""
+    model = spark.sparkContext.broadcast(model)
 
-    def label(batch):
+    def label(batch: pa.RecordBatch) -> dict[str, list]:
         known = model.value
         preds, shares, spans = [], [], []
         for _, texts in text_steps(batch.column("text")):
@@ -175,7 +173,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
             first = np.searchsorted(starts, begins)
             for i, text in enumerate(texts):
                 a, b = first[i], first[i + 1]
-                if a == b or not known.languages or not LETTER.search(text.decode("utf-8", "replace")):
+                if a == b or not known.languages or not has_letter(text.decode("utf-8", "replace")):
                     preds.append(UNKNOWN), shares.append(0.0), spans.append([])
                     continue
                 path = best_path(scores[a:b], penalty)
@@ -188,10 +186,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
                               for x, y in zip(edges, edges[1:])])
         return {"lang_pred": preds, "score": shares, "lang_spans": spans}
 
-    return add_columns(docs, label, "lang_pred string, score double, "
+    return label
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Adds ``lang_pred``, ``score`` and ``lang_spans`` to rows with a ``text``.
+
+    ``lang_pred`` covers most of the text's characters (ties: the first by name), ``score`` is the share
+    it covers, and ``lang_spans`` lists the spans as (first word, end word, language). A null text, an
+    empty one or one without a letter gets ``und``, score 0 and no spans, as does every text if no
+    language was learned. Rows are judged one by one, so repeated rows get the same result; input
+    columns named like a result are replaced.
+    """
+    return add_columns(docs, _labels(docs.sparkSession, model, penalty), "lang_pred string, score double, "
                        "lang_spans array<struct<first:int,end:int,lang:string>>", keep)
 
 
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> DataFrame:
+    """``docs`` as they are, without rows whose ``text`` is null or has no letter."""
+    found = free_name(docs, "language")
+    judge, learned = _labels(docs.sparkSession, model, penalty), bool(model.languages)
+
+    def run(batch: pa.RecordBatch) -> dict[str, list]:
+        if learned:
+            return {found: judge(batch)["lang_pred"]}
+        return {found: [None if has_letter(t.as_py() or "") else UNKNOWN for t in batch.column("text")]}
+
+    return add_columns(docs, run, f"{found} string").where(~F.col(found).eqNullSafe(UNKNOWN)).select(docs.columns)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training, by the checksum of its id: one third are."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

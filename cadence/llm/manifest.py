@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import stored
 from cadence.llm.numbering import numbered
+from cadence.sources.storage import stored
 
 ARITY = 8
 #: Levels that one task builds at once.

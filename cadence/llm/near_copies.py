@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
-from cadence.llm.frames import add_columns, stored
+from cadence.llm.frames import add_columns, map_batches
+from cadence.sources.storage import stored
 from cadence.sources.tables import read_table
 
 BITS = 64
@@ -83,7 +84,9 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     one for each pair.
     """
     masks = F.array(*[F.lit(m) for m in covering_masks(radius)])
-    keyed = (prints.select("fingerprint").distinct()
+    # a number of partitions keeps small rows, of which each becomes many, from being merged into a few tasks
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
              .select("fingerprint", F.posexplode(masks).alias("mask", "bits"))
              .select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("bits"))).alias("key")))
 
@@ -107,7 +110,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
         if len(held):
             yield links(held_keys, held)
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
+    return map_batches(keyed.repartition(tasks, "key").sortWithinPartitions("key"), link, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import add_columns, stored
+from cadence.llm.frames import add_columns
+from cadence.sources.storage import stored
 from cadence.sources.tables import read_table
 
 #: Vectors, and queries, that one task compares with each other at most, within a factor of two.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import free_name, stored
+from cadence.llm.frames import free_name
+from cadence.sources.storage import stored
 
 
 def numbered(df: DataFrame, group: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import free_name, stored
+from cadence.llm.frames import free_name, map_batches
 from cadence.llm.tokens import library_texts, tokenizer_file
+from cadence.sources.storage import stored
 from cadence.sources.tables import read_table
 
 #: Pieces that are packed together.
@@ -50,7 +51,7 @@ def cut_pieces(docs: DataFrame, path: str, capacity: int, end_id: int = 2) -> Da
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE.format(id=id_type))
+    return map_batches(docs.select("doc_id", "text"), cut, PIECE.format(id=id_type))
 
 
 class Bins:
@@ -203,7 +204,7 @@ def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, eras: int, gene
         if held is not None and len(held):
             yield row(held, made)
 
-    blocks = stored(pieces.mapInArrow(block, "block long, sizes binary, rows binary"), "blocks")
+    blocks = stored(map_batches(pieces, block, "block long, sizes binary, rows binary"), "blocks")
     sizes = blocks.select("block", "sizes")
 
     def live(era: int):
@@ -216,10 +217,12 @@ def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, eras: int, gene
                                                       pa.array([int(best.max()) + 1], pa.int32())], names=["block", "island", "best", "bins"])
         return run
 
+    count = max(1, islands * blocks.count())
     lands = sizes.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).withColumn("elites", F.lit(None).cast("array<binary>"))
     for era in range(eras):
-        spread = lands.repartition("block", "island")
-        found = stored(spread.mapInArrow(live(era), "block long, island int, best binary, bins int"), "islands")
+        # few bytes but much work: each block and island is a task of its own
+        spread = lands.repartitionByRange(count, "block", "island")
+        found = stored(map_batches(spread, live(era), "block long, island int, best binary, bins int"), "islands")
         moved = found.select("block", ((F.col("island") + 1) % islands).alias("island"), "best")
         elites = found.select("block", "island", "best").unionByName(moved).groupBy("block", "island").agg(F.collect_set("best").alias("elites"))
         lands = sizes.join(elites, "block")
@@ -240,7 +243,7 @@ def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, eras: int, gene
                 yield from rows.append_column("offset", pa.array(offsets)).combine_chunks().to_batches()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return blocks.join(winners, "block").select("block", "rows", "best").mapInArrow(unfold, f"{fields}, sequence_id long, {filled} long, offset long")
+    return map_batches(blocks.join(winners, "block").select("block", "rows", "best"), unfold, f"{fields}, sequence_id long, {filled} long, offset long")
 
 
 def pack_texts(docs: DataFrame, path: str, capacity: int = 1024) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import add_columns, free_name, text_steps
+from cadence.llm.frames import add_columns, free_name, map_batches, text_steps
 from cadence.llm.words import Words, find_words, mix, range_hashes, word_hashes
 from cadence.sources.tables import read_table
 
@@ -119,7 +119,7 @@ def frequent_anchors(docs: DataFrame, window: int, most_runs: int) -> np.ndarray
                     yield often()
         yield often()
 
-    counted = docs.select("text").mapInArrow(count, "anchor int, runs long").groupBy("anchor").agg(F.sum("runs").alias("runs"))
+    counted = map_batches(docs.select("text"), count, "anchor int, runs long").groupBy("anchor").agg(F.sum("runs").alias("runs"))
     return np.sort(counted.where(F.col("runs") > most_runs).select("anchor").toPandas()["anchor"].to_numpy(np.int32))
 
 
@@ -164,7 +164,7 @@ def edge_runs(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) -> DataF
                         _packed(hashes[chosen], starts, ends) if own else pa.array([b""] * len(starts), pa.binary()),
                     ], names=["doc_id", "anchor", "text_key", "start", "edges", "hashes"])
 
-    return docs.select("doc_id", "text", "text_key").mapInArrow(cut, f"doc_id {id_type}, {RUN_COLUMNS}")
+    return map_batches(docs.select("doc_id", "text", "text_key"), cut, f"doc_id {id_type}, {RUN_COLUMNS}")
 
 
 def repeated_edges(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) -> DataFrame:
@@ -217,8 +217,8 @@ def repeated_edges(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) ->
         if held:
             yield later(pa.Table.from_batches(held))
 
-    return (edge_runs(docs, window, most_runs).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
-            .mapInArrow(meet, f"doc_id {id_type}, text_key long, start int, edges int"))
+    runs = edge_runs(docs, window, most_runs).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
+    return map_batches(runs, meet, f"doc_id {id_type}, text_key long, start int, edges int")
 
 
 def drop_repeated_passages(docs: DataFrame, describe: Callable[[list[bytes], np.ndarray], dict], ddl: str, window: int = 20,

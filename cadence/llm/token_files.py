@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import add_columns, stored
+from cadence.llm.frames import add_columns, map_batches
 from cadence.llm.tokens import library_texts, tokenizer_file
-from cadence.sources.storage import new_location
+from cadence.sources.storage import new_location, stored
 from cadence.sources.tables import read_table
 
 #: Ids in one block of a file, unless a single document has more.
@@ -78,7 +78,7 @@ def frequency_order(encoded: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
-    counts = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = map_batches(encoded.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.uint32)
 
 

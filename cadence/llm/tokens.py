@@ -11,6 +11,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from cadence.llm.frames import FORGET
+
 #: White space as Unicode has it; Python's own ``\s`` also takes the separators U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space amid or at the end of a longer stretch of white space isn't a safe place to cut.
@@ -23,7 +25,7 @@ PLAIN_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
 PLAIN_PIECE = re.compile(rf" ?[{PLAIN_LETTER}]+| ?[0-9]+|{SHORT_FORMS}| ?[^\s{PLAIN_LETTER}0-9]+|\s+(?!\S)|\s+")
 PLAIN_WORD_PIECE = re.compile(rf"[{PLAIN_LETTER}]+|[0-9]|{SHORT_FORMS}|[^\s{PLAIN_LETTER}0-9]+")
-#: Pieces that each process remembers, about 200 bytes apiece.
+#: Pieces that a task remembers, about 200 bytes apiece.
 MOST_PIECES = 750_000
 #: Characters of a text from which on its pieces aren't listed all at once.
 LONG_TEXT = 1_000_000
@@ -58,6 +60,7 @@ class Remembered(dict):
     def __init__(self, encode: Callable[[str], bytes], most: int = 200_000, longest: int = 60):
         super().__init__()
         self.encode, self.most, self.longest = encode, most, longest
+        FORGET.append(self.clear)
 
     def __missing__(self, text: str) -> bytes:
         ids = self.encode(text)

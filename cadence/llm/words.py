@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cadence.llm.frames import FORGET
+
 #: Space and the control characters from tab to carriage return part words; nothing else does.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -31,6 +33,9 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+FORGET.append(_powers.cache_clear)
+
+
 def powers(base: int, size: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64."""
     return _powers(base, 1 << max(16, (size - 1).bit_length()))[:size]

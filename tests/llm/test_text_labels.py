@@ -96,3 +96,10 @@ def test_languages_and_spans(spark):
     assert [(s["first"], s["end"], s["lang"]) for s in labelled[4]["lang_spans"]] == [(0, 60, "aa"), (60, 100, "bb")]
     unlearned = language.train_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r["lang_pred"] for r in language.identify_languages(docs, unlearned).collect()} == {"und"}
+
+
+def test_fractions_and_powers_are_no_letters(spark):
+    docs = spark.createDataFrame([(0, "½ ²"), (1, "½ kg"), (2, None)], "doc_id long, text string")
+    model = language.train_languages(spark.createDataFrame([("a few words", "en")], "text string, lang string"))
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()} == {0: "und", 1: "en", 2: "und"}
+    assert language.identify_languages(docs.limit(0), model).collect() == []
