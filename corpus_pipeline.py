@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import language, near_copies, packing, personal_data, repeated_passages
-from cadence.llm.frames import add_columns, free_name, stored
 from cadence.llm.tokens import tokenizer_file
+from cadence.sources.storage import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -20,16 +20,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     A label of ``und`` teaches no language. If no document teaches one, all texts with letters stay.
     """
     model = language.train_languages(docs.where(~language.is_held_out(F.col("doc_id")) & (F.col("lang") != language.UNKNOWN)))
-    if not model.languages:
-        return with_letters(docs)
-    return language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
-
-
-def with_letters(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a letter."""
-    found = free_name(docs, "has_letters")
-    judged = add_columns(docs, lambda batch: {found: [bool(language.LETTER.search(t.as_py() or "")) for t in batch.column("text")]}, f"{found} boolean")
-    return judged.where(found).select(docs.columns)
+    return language.drop_unknown_languages(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
