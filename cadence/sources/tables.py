@@ -13,6 +13,7 @@ from cadence.functions.columns import DateLike, as_date
 INPUT_TABLES = (
     "plays",
     "plays_postal",
+    "postal_loads",
     "track_history",
     "track_products",
     "track_resources",

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 import duckdb
 
 TABLES = (
-    "plays", "plays_postal", "track_history", "track_products", "track_resources", "artist_names",
+    "plays", "plays_postal", "postal_loads", "track_history", "track_products", "track_resources", "artist_names",
     "postcode_regions", "zip_dma", "delivered_files",
 )
 

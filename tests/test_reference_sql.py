@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import archive_runs, archive_sql, chart_runs, chart_sql
+from cadence.plans import archive_runs, archive_sql, audience_runs, audience_sql, chart_runs, chart_sql
 from support import compare_with_sql
 
 PAIRS = {
@@ -53,6 +53,8 @@ PAIRS = {
     "chart_history": (chart_runs.chart_history, chart_sql.CHART_HISTORY_SQL),
     "release_performance": (chart_runs.release_performance, chart_sql.RELEASE_PERFORMANCE_SQL),
     "feed_comparison": (chart_runs.feed_comparison, chart_sql.FEED_COMPARISON_SQL),
+    "listener_survival": (audience_runs.listener_survival, audience_sql.LISTENER_SURVIVAL_SQL),
+    "delivery_reconciliation": (audience_runs.delivery_reconciliation, audience_sql.DELIVERY_RECONCILIATION_SQL),
     "rank_ties": (archive_runs.rank_ties, chart_sql.RANK_TIES_SQL),
 }
 
