@@ -30,26 +30,24 @@ def title_form(titles: pd.Series) -> pd.Series:
     return titles.map(letters_and_digits)
 
 
-def _pieces(form: Column, longer: Column) -> Column:
-    """The keys (size, piece) of a form, if ``longer`` is the length of the longer of two forms.
-
-    Of every two neighbouring pieces the one with the lesser hash is a key, whichever form they stand in.
-    """
-
-    def chosen(size: int) -> Column:
-        last = F.length(form) - size + 1
-        piece = lambda i: F.xxhash64(F.substring(form, i, F.lit(size)))
-        triples = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(
-            piece(i).alias("piece"), F.when(i > 1, piece(i - 1)).alias("before"), F.when(i < last, piece(i + 1)).alias("after")))
-        keys = F.filter(triples, lambda t: (t["piece"] <= t["before"]) | (t["piece"] <= t["after"]))
-        return F.transform(keys, lambda t: F.struct(F.lit(size).alias("size"), t["piece"].alias("piece")))
-
-    out = F.array(F.struct(F.lit(0).alias("size"), F.xxhash64(form).alias("piece")))
+def _piece_size(longer: Column) -> Column:
+    """Length of the pieces by which two forms are looked up if the longer has ``longer`` characters; 0: the whole form."""
+    out = F.lit(0)
     for least, size in reversed(PIECES):
-        out = F.when(longer >= least, chosen(size)).otherwise(out)
+        out = F.when(longer >= least, size).otherwise(out)
     return out
 
 
+def _pieces(form: Column, size: Column) -> Column:
+    """Hashes of the pieces a form is looked up by: of every two neighbouring ones the lesser, whichever form they stand in."""
+    last = F.length(form) - size + 1
+    piece = lambda i: F.xxhash64(F.substring(form, i, size))
+    triples = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(
+        piece(i).alias("piece"), F.when(i > 1, piece(i - 1)).alias("before"), F.when(i < last, piece(i + 1)).alias("after")))
+    chosen = F.filter(triples, lambda t: (t["piece"] <= t["before"]) | (t["piece"] <= t["after"]))
+    return F.when(size == 0, F.array(F.xxhash64(form))).otherwise(F.array_distinct(chosen["piece"]))
+
+
 def similar_forms(forms: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of ids of ``forms`` (``id``, ``artist_id``, ``form``) of one artist that differ by at most a
     tenth of the longer form, in characters inserted, deleted or replaced.
@@ -59,14 +57,12 @@ def similar_forms(forms: DataFrame) -> DataFrame:
     length = F.length("form")
     # a partner may be longer by a ninth, and so be looked up by longer pieces
     longest = F.floor(length * 10 / 9).cast("int")
-    keys = F.array_distinct(F.concat(_pieces(F.col("form"), length), _pieces(F.col("form"), longest)))
-    keyed = forms.select("id", "artist_id", "form", F.explode(keys).alias("key"))
-    a, b = (keyed.select("artist_id", "key", F.col("id").alias(s), F.col("form").alias(f"form_{s}")) for s in "ab")
+    sized = forms.select("*", F.explode(F.array_distinct(F.array(_piece_size(length), _piece_size(longest)))).alias("size"))
+    keyed = stored(sized.select("id", "artist_id", "form", "size", F.explode(_pieces(F.col("form"), F.col("size"))).alias("piece")), "title_pieces")
+    a, b = (keyed.select("artist_id", "size", "piece", F.col("id").alias(s), F.col("form").alias(f"form_{s}")) for s in "ab")
     longer, shorter = F.greatest(F.length("form_a"), F.length("form_b")), F.least(F.length("form_a"), F.length("form_b"))
-    allowed = F.floor(longer / 10).cast("int")
-    pairs = a.join(b, ["artist_id", "key"]).where((F.col("a") < F.col("b")) & (longer - shorter <= allowed))
-    pairs = pairs.select("a", "b", "form_a", "form_b").distinct()
-    return pairs.where(F.levenshtein("form_a", "form_b") <= F.floor(F.greatest(F.length("form_a"), F.length("form_b")) / 10)).select("a", "b")
+    pairs = a.join(b, ["artist_id", "size", "piece"]).where((F.col("form_a") < F.col("form_b")) & (longer - shorter <= F.floor(longer / 10)))
+    return pairs.select("a", "b", "form_a", "form_b").distinct().where(F.levenshtein("form_a", "form_b") <= F.floor(longer / 10)).select("a", "b")
 
 
 def catalogue_duplicates(resources: DataFrame) -> DataFrame:
