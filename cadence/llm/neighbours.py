@@ -56,6 +56,22 @@ def visit_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted
     return cells
 
 
+def best_entries(scores: np.ndarray, asked: np.ndarray, points: np.ndarray, keys: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """(query, entry, exact score) of each query's ``most`` best entries, ties going to the smaller key.
+
+    ``scores`` may be off by rounding, so all entries near the last place are compared exactly.
+    """
+    place = max(0, scores.shape[1] - most)
+    least = np.partition(scores, place, axis=1)[:, place]
+    rounding = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(points, axis=1).max()
+    row, entry = np.nonzero((scores >= (least - rounding)[:, None]) & np.isfinite(scores))
+    exact = np.concatenate([np.zeros(0), *((asked[row[i:i + BLOCK]] * points[entry[i:i + BLOCK]]).sum(axis=1) for i in range(0, len(row), BLOCK))])
+    order = np.lexsort((keys[entry], -exact, row))
+    row, entry, exact = row[order], entry[order], exact[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < most
+    return row[kept], entry[kept], exact[kept]
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of vectors without null or non-finite components that aren't zero, and
     that have as many components as most."""
@@ -142,14 +158,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cent
                 asked = _matrix(some["embedding"].combine_chunks())
                 marks = np.unpackbits(np.frombuffer(b"".join(some["cells"].to_pylist()), np.uint8).reshape(len(some), -1), axis=1)
                 scores = np.where(marks[:, cells] > 0, asked @ points.T, -np.inf)
-                most = min(k + 5, scores.shape[1])
-                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                row = np.repeat(np.arange(len(some)), most)
-                found = np.isfinite(scores[row, best.ravel()])
-                row, best = row[found], best.ravel()[found]
+                row, best, exact = best_entries(scores, asked, points, keys, k + 1)
                 out["query"].append(some["key"].to_numpy()[row])
                 out["key"].append(keys[best])
-                out["score"].append((asked[row] * points[best]).sum(axis=1))
+                out["score"].append(exact)
         return pa.table({n: pa.array(np.concatenate(v) if v else np.zeros(0), t) for (n, v), t in zip(out.items(), (pa.int64(), pa.int64(), pa.float64()))})
 
     ranked = (entries.groupBy("block", "chunk").cogroup(visits.groupBy("block", "chunk"))

@@ -57,3 +57,10 @@ def test_the_best_branch_of_a_tree_is_formatted(spark):
     read = chat.read_conversations(chat.format_conversations(messages, branches=2)).orderBy("branch").collect()
     assert [[t["text"] for t in r["turns"]] for r in read] == [["q", "good", "thanks"], ["q", "poor"]]
     assert chat.format_conversations(messages.limit(0)).count() == 0
+
+
+def test_ties_go_to_the_smaller_ids(spark):
+    rows = [(i, [1.0, i / 7]) for i in range(1, 101)] + [(0, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), share=1.0)
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(n, n, 1.0) for n in range(1, 21)]
