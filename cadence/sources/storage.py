@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -164,28 +164,26 @@ class PartitionedTable:
                              produced: Iterable | None = None) -> None:
         """Replaces every partition present in ``df`` and leaves all others.
 
-        With ``requested``, each requested partition that exists but receives no rows is cleared,
-        so a rebuilt day that became empty does not keep its old rows. Finding those days needs the
-        new rows' partition values: a caller that knows them passes ``produced``; otherwise the rows
-        are checkpointed to the shared folder first and their values read back.
+        With ``requested``, each requested partition that exists but receives no rows is cleared, so a
+        rebuilt day that became empty does not keep its old rows. A caller that knows the new rows'
+        partition values passes them as ``produced``; otherwise they are counted while the rows are written.
         """
         self.ensure()
-        requested = None if requested is None else {_normalise(v) for v in requested}
-        stale = set()
-        if requested:
-            stale = requested & {_normalise(v) for v in self.partitions()}
-        rows = self._conform(df)
+        stale = []
+        if requested is not None:
+            stale = sorted({_normalise(v) for v in requested} & {_normalise(v) for v in self.partitions()})
+        rows, seen = self._conform(df), None
         if stale and produced is not None:
-            stale -= {_normalise(v) for v in produced}
+            produced = {_normalise(v) for v in produced}
+            stale = [v for v in stale if v not in produced]
         elif stale:
-            work_root(self.spark)
-            rows = rows.checkpoint(eager=True)
-            values = {_normalise(r[0]) for r in rows.select(self.partition_column).distinct().collect()}
-            stale -= values
+            seen = Observation()
+            rows = rows.observe(seen, *[F.count_if(F.col(self.partition_column) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(stale)])
         with partition_overwrite(self.spark, "dynamic"):
             rows.write.insertInto(self.name, overwrite=True)
-        for value in sorted(stale):
-            self.clear_partition(value)
+        for i, value in enumerate(stale):
+            if seen is None or not seen.get[f"n{i}"]:
+                self.clear_partition(value)
 
     def clear_partition(self, value) -> None:
         """Empties one partition with a static overwrite of no rows."""
