@@ -122,3 +122,25 @@ def listener_survival(plays: DataFrame, history: DataFrame, since: DateLike, gap
     left = days.withColumn("at_risk", at_risk).where("stopped > 0")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return left.select("isrc", "day", "at_risk", "stopped", F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far).alias("retention"))
+
+
+def playlist_impact(plays: DataFrame) -> DataFrame:
+    """Per playlist and track: plays, listeners, those who discovered the track there, and those who came back on their own.
+
+    A listener discovers a track with the earliest play of it, and has come back with a later play that isn't from
+    a playlist. If playlists tie for the earliest play, each gets the discovery.
+    """
+    from_playlist = F.coalesce(F.col("stream_source") == "others_playlist", F.lit(False))
+    playlist = F.when(from_playlist & (F.col("source_uri") != ""), F.col("source_uri")).alias("source_uri")
+    per_listener = (plays.where("isrc IS NOT NULL AND user_id IS NOT NULL AND partner_report_datetime IS NOT NULL")
+                    .groupBy("isrc", "user_id", playlist).agg(
+                        F.count("*").alias("streams"), F.min("partner_report_datetime").alias("first"),
+                        F.max(F.when(~from_playlist, F.col("partner_report_datetime"))).alias("own")))
+    track = Window.partitionBy("isrc", "user_id")
+    discovered = F.col("first") == F.min("first").over(track)
+    came_back = F.coalesce(F.max("own").over(track) > F.col("first"), F.lit(False))
+    marked = per_listener.select("*", discovered.alias("discovered"), came_back.alias("came_back")).where("source_uri IS NOT NULL")
+    return marked.groupBy("source_uri", "isrc").agg(
+        F.sum("streams").alias("stream_count"), F.count("*").alias("listeners"), F.count_if("discovered").alias("discoveries"),
+        F.count_if(F.col("discovered") & F.col("came_back")).alias("returned"),
+    ).withColumn("return_rate", F.try_divide("returned", "discoveries"))

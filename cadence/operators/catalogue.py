@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.columns import DateLike, as_date
+
 ENTRY_KEYS = ("isrc", "artist_id", "resource_rollup_id")
 
 
@@ -34,3 +36,22 @@ def chart_metadata(resources: DataFrame, artist_names: DataFrame) -> DataFrame:
 def distinct_entries(resources: DataFrame) -> DataFrame:
     """Each (isrc, artist_id, resource_rollup_id) entry once, ignoring titles and repeats."""
     return resources.select(*ENTRY_KEYS).distinct()
+
+
+def catalogue_gaps(plays: DataFrame, resources: DataFrame, artist_names: DataFrame, report_date: DateLike) -> DataFrame:
+    """Tracks whose plays of the fourteen days up to ``report_date`` the charts drop, why, and how many plays that are.
+
+    A track is complete if one of its entries has a title and an artist with a name. ``likely_isrc`` is the complete
+    track whose code differs in case or surrounding white space only.
+    """
+    day = as_date(report_date)
+    played = plays.where(F.col("partition_date").between(F.date_sub(day, 13), day)).groupBy("isrc").agg(F.count("*").alias("lost_streams"))
+    named = artist_names.where("default_name IS NOT NULL").select("artist_id", F.lit(True).alias("named")).distinct()
+    known = resources.join(named, "artist_id", "left").groupBy("isrc").agg(
+        F.max(F.col("formatted_title").isNotNull()).alias("titled"),
+        F.max(F.col("formatted_title").isNotNull() & F.col("named").isNotNull()).alias("complete"))
+    plain = F.lower(F.regexp_replace("isrc", r"^\s+|\s+$", "")).alias("plain_isrc")
+    likely = known.where("complete").groupBy(plain).agg(F.min("isrc").alias("likely_isrc"))
+    reason = F.when(F.col("complete").isNull(), "no entry").when(~F.col("titled"), "no title").otherwise("no artist")
+    return (played.join(known, "isrc", "left").where("complete IS NOT TRUE").select("*", plain).join(likely, "plain_isrc", "left")
+            .select(day.alias("report_date"), "isrc", "lost_streams", reason.alias("reason"), "likely_isrc"))

@@ -179,3 +179,15 @@ def run_query(spark: SparkSession, text: str, args: Mapping[str, object] | None
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(args or {}))
+
+
+def without_redeliveries(plays: DataFrame) -> DataFrame:
+    """Distinct plays of each ingestion day with ``stream_count``, how often they count, and ``delivered_count``.
+
+    All rows of a day loaded on one UTC date are a delivery. Rows that differ in report and load time alone are
+    alike, and count as often as the delivery with most of them holds them: a play repeated within a delivery
+    keeps counting, one that only comes again in another doesn't.
+    """
+    columns = [c for c in plays.columns if c not in ("partner_report_datetime", "load_datetime")]
+    per_delivery = plays.groupBy(*columns, F.expr("unix_micros(load_datetime) div 86400000000").alias("delivery")).agg(F.count("*").alias("n"))
+    return per_delivery.groupBy(*columns).agg(F.max("n").alias("stream_count"), F.sum("n").alias("delivered_count"))

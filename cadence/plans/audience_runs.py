@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.functions.columns import DateLike
-from cadence.operators import audience, duplicates, levels
+from cadence.operators import audience, catalogue, duplicates, levels, upkeep
 from cadence.sources import storage
 from cadence.sources.tables import InputTables, table_path
 from cadence.streaming.reconciliation import reconcile_deliveries
@@ -55,3 +56,25 @@ def listening_quantiles(spark: SparkSession, root: str, first: DateLike = "2024-
     """Percentiles of daily plays per listener and market, answered from summaries that are stored once per day."""
     summaries = storage.stored(levels.daily_spread(InputTables(spark, root).plays), "daily_spread")
     return levels.listening_quantiles(summaries, first, last)
+
+
+def playlist_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many listeners each playlist won for a track."""
+    return audience.playlist_impact(InputTables(spark, root).plays)
+
+
+def catalogue_gaps(spark: SparkSession, root: str, report_date: DateLike = "2024-04-28") -> DataFrame:
+    """Tracks that the charts leave out for want of catalogue data."""
+    t = InputTables(spark, root)
+    return catalogue.catalogue_gaps(t.plays, t.track_resources, t.artist_names, report_date)
+
+
+def redelivery_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """The main feed with plays of days delivered twice counted once, stored by day beside the counts of each day."""
+    clean = upkeep.without_redeliveries(InputTables(spark, root).plays)
+    name = storage.unique_name("clean_feed")
+    table = storage.PartitionedTable(spark, name, storage.new_location(spark, name), storage.schema_of(clean), "partition_date")
+    table.overwrite_partitions(clean)
+    daily = table.read().groupBy("partition_date").agg(F.sum("delivered_count").alias("delivered"), F.sum("stream_count").alias("kept"))
+    storage.stored(daily, "redelivered_days")
+    return table.read()

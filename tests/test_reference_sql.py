@@ -55,6 +55,9 @@ PAIRS = {
     "feed_comparison": (chart_runs.feed_comparison, chart_sql.FEED_COMPARISON_SQL),
     "listener_survival": (audience_runs.listener_survival, audience_sql.LISTENER_SURVIVAL_SQL),
     "delivery_reconciliation": (audience_runs.delivery_reconciliation, audience_sql.DELIVERY_RECONCILIATION_SQL),
+    "playlist_impact": (audience_runs.playlist_impact, audience_sql.PLAYLIST_IMPACT_SQL),
+    "catalogue_gaps": (audience_runs.catalogue_gaps, audience_sql.CATALOGUE_GAPS_SQL),
+    "redelivery_cleanup": (audience_runs.redelivery_cleanup, audience_sql.REDELIVERY_CLEANUP_SQL),
     "rank_ties": (archive_runs.rank_ties, chart_sql.RANK_TIES_SQL),
 }
 
