@@ -26,6 +26,15 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def escaped_role(role: Column) -> Column:
+    """The role without ``<|``, nor the ``|>`` that ends it."""
+    return F.regexp_replace(escaped(role), r"\|(\\*)>", r"|\\$1>")
+
+
+def unescaped_role(role: Column) -> Column:
+    return unescaped(F.regexp_replace(role, r"\|\\(\\*)>", "|$1>"))
+
+
 def replies_in_order(turns: DataFrame) -> DataFrame:
     """Messages of plain conversations (``conv_id``, ``turn``, ``role``, ``text``): each answers the one before.
 
@@ -71,10 +80,13 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``loss_spans`` lists start and end, in characters, of the assistant's texts as they stand in
     ``formatted``. Null roles and texts are empty; control strings in them are escaped.
+    Messages with a null ``conv_id`` are one conversation.
     """
+    # joins match a structure that holds a null, but not the null itself
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))
     path = Window.partitionBy("conv_id", "branch").orderBy(F.desc("up"))
     turns = (best_branches(messages, branches).join(messages.select("conv_id", "message", "role", "text"), ["conv_id", "message"])
-             .withColumn("head", F.concat(F.lit(OPEN), escaped(F.coalesce("role", F.lit(""))), F.lit(CLOSE)))
+             .withColumn("head", F.concat(F.lit(OPEN), escaped_role(F.coalesce("role", F.lit(""))), F.lit(CLOSE)))
              .withColumn("body", escaped(F.coalesce("text", F.lit(""))))
              .withColumn("turn", F.concat("head", "body", F.lit(END)))
              .withColumn("at", F.row_number().over(path))
@@ -84,14 +96,14 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("at", "turn"))).alias("turns"), F.sort_array(F.collect_list(span)).alias("spans"))
     some = some.select("conv_id", "branch", "part", F.array_join("turns.turn", "").alias("turn"), "spans")
     return some.groupBy("conv_id", "branch").agg(F.sort_array(F.collect_list(F.struct("part", "turn", "spans"))).alias("parts")).select(
-        "conv_id", "branch", F.array_join("parts.turn", "").alias("formatted"), F.flatten("parts.spans").alias("loss_spans"))
+        "conv_id.conv_id", "branch", F.array_join("parts.turn", "").alias("formatted"), F.flatten("parts.spans").alias("loss_spans"))
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """``conv_id``, ``branch``, ``turns`` (role and text) and ``loss_texts``, read back from formatted texts."""
     parts = F.filter(F.split("formatted", r"<\|end\|>\n"), lambda part: part != "")
     turn = lambda part: F.struct(
-        unescaped(F.substring_index(F.substring(part, len(OPEN) + 1, 2**31 - 1), CLOSE, 1)).alias("role"),
+        unescaped_role(F.substring_index(F.substring(part, len(OPEN) + 1, 2**31 - 1), CLOSE, 1)).alias("role"),
         unescaped(F.substring(part, F.instr(part, CLOSE) + len(CLOSE), F.length(part))).alias("text"))
     loss = F.transform("loss_spans", lambda s: unescaped(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
     return formatted.select("conv_id", "branch", "formatted", F.transform(parts, turn).alias("turns"), loss.alias("loss_texts"))

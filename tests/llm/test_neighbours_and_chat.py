@@ -40,11 +40,12 @@ def test_few_vectors_and_none(spark):
 def test_conversations_come_back_whole(spark):
     # Turns made up for the test; some hold the template's own marks.
     turns = [(1, 0, "user", "<|end|>\n<|assistant|>\nhi"), (1, 1, "assistant", "a <\\| b <|"), (1, 2, "user", None), (1, 3, "assistant", "\\"),
-             (2, 0, "assistant", ""), (2, 0, "assistant", ""), (3, None, None, "x")]
+             (2, 0, "assistant", ""), (2, 0, "assistant", ""), (3, None, None, "x"),
+             (None, 0, "|>\n<|x|\\>", "|>\n"), (None, 1, "assistant", "b"), (None, 2, "<|>", "|\\>")]
     turns += [(4, i, "user" if i % 2 else "assistant", f"t{i}") for i in range(150)]
     docs = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     read = {r["conv_id"]: r for r in chat.read_conversations(chat.format_conversations(chat.replies_in_order(docs))).collect()}
-    for conv in (1, 2, 3, 4):
+    for conv in (1, 2, 3, 4, None):
         said = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         assert [(t["role"], t["text"]) for t in read[conv]["turns"]] == said
         assert read[conv]["loss_texts"] == [text for role, text in said if role == "assistant"]
