@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import DateLike
-from cadence.operators import audience, catalogue, duplicates, levels, upkeep
+from cadence.operators import audience, catalogue, duplicates, forecast, levels, upkeep
 from cadence.sources import storage
 from cadence.sources.tables import InputTables, table_path
 from cadence.streaming.reconciliation import reconcile_deliveries
@@ -78,3 +78,10 @@ def redelivery_cleanup(spark: SparkSession, root: str) -> DataFrame:
     daily = table.read().groupBy("partition_date").agg(F.sum("delivered_count").alias("delivered"), F.sum("stream_count").alias("kept"))
     storage.stored(daily, "redelivered_days")
     return table.read()
+
+
+def breakout_forecast(spark: SparkSession, root: str, report_date: DateLike = "2024-04-22") -> DataFrame:
+    """Plays expected of every track in the coming week; the error for a week held out before is stored beside them."""
+    weeks = storage.stored(forecast.weekly_plays(InputTables(spark, root).plays, report_date), "weekly_plays")
+    storage.stored(forecast.held_out_error(weeks), "forecast_error")
+    return forecast.breakout_forecast(weeks, report_date)
