@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.frames import add_columns, map_batches
@@ -85,12 +85,12 @@ def frequency_order(encoded: DataFrame) -> np.ndarray:
 BLOCK = "file int, block int, control binary, data binary, n_ids long, doc_ids array<{id}>, lengths array<int>"
 
 
-def write_token_files(docs: DataFrame, path: str, target: str, end_id: int = 2) -> np.ndarray:
+def write_token_files(docs: DataFrame, path: str, target: str, end_id: int = 2) -> None:
     """Writes the tokens of ``docs`` to ``target`` in ascending order of ``doc_id``, nulls first.
 
-    ``target`` is a Parquet dataset of blocks, numbered by ``file`` and ``block``, so that any store that
-    Spark can write holds it. Returns the ids in order of their new numbers, which reading needs. A null or
-    empty text is the end id alone; rows with the same id follow each other.
+    ``target`` gets two Parquet datasets, so that any store that Spark can write holds them: ``blocks``, numbered
+    by ``file`` and ``block``, and ``ids``, the token id that each number stands for. Nothing else is needed to
+    read them. A null or empty text is the end id alone; rows with the same id follow each other.
     """
     encoded = stored(encode_documents(docs, path, end_id), "ids")
     order = frequency_order(encoded)
@@ -126,22 +126,25 @@ def write_token_files(docs: DataFrame, path: str, target: str, end_id: int = 2)
 
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (encoded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(write, BLOCK.format(id=id_type)).write.parquet(target))
-    return order
+     .mapInArrow(write, BLOCK.format(id=id_type)).write.parquet(f"{target}/blocks"))
+    ids = spark.createDataFrame(list(enumerate(order.tolist())), "number long, id long")
+    ids.coalesce(1).write.parquet(f"{target}/ids")
 
 
-def read_token_files(spark: SparkSession, target: str, order: np.ndarray) -> DataFrame:
+def read_token_files(spark: SparkSession, target: str) -> DataFrame:
     """``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids`` (32-bit) of each document."""
-    blocks = spark.read.parquet(target)
-    files = {r["file"]: r["n"] for r in blocks.groupBy("file").agg(F.sum("n_ids").alias("n")).collect()}
+    blocks = spark.read.parquet(f"{target}/blocks")
+    # as many as the vocabulary has at most
+    order = spark.read.parquet(f"{target}/ids").toPandas().sort_values("number")["id"].to_numpy(np.uint32)
+    sizes = blocks.select("file", "block", "n_ids")
+    files = {r["file"]: r["n"] for r in sizes.groupBy("file").agg(F.sum("n_ids").alias("n")).collect()}
     before, total = {}, 0
     for file in sorted(files):
         before[file] = total
         total += files[file]
     context = spark.sparkContext.broadcast((order, before))
-    sizes = blocks.select("file", "block", "n_ids")
-    earlier = sizes.alias("x").join(sizes.alias("y"), (F.col("x.file") == F.col("y.file")) & (F.col("y.block") < F.col("x.block")), "left")
-    earlier = earlier.groupBy("x.file", "x.block").agg(F.coalesce(F.sum("y.n_ids"), F.lit(0)).alias("earlier"))
+    so_far = F.sum("n_ids").over(Window.partitionBy("file").orderBy("block"))
+    earlier = sizes.select("file", "block", (so_far - F.col("n_ids")).alias("earlier"))
     doc_id = blocks.schema["doc_ids"].dataType.elementType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,5 +167,5 @@ def document_token_files(spark: SparkSession, tables: str, folder: str | None =
     """Writes all documents as token files and returns what these hold of each."""
     target = new_location(spark, "tokens")
     docs = read_table(spark, tables, "documents")
-    order = write_token_files(docs, tokenizer_file("word_bpe_49k.json", folder), target)
-    return read_token_files(spark, target, order).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    write_token_files(docs, tokenizer_file("word_bpe_49k.json", folder), target)
+    return read_token_files(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -45,8 +45,8 @@ def test_numbers_of_all_lengths_come_back():
 
 def test_token_files_hold_every_document_in_order(spark, vocabularies, documents, made_up_texts, tmp_path):
     path = f"{vocabularies}/word_bpe_49k.json"
-    order = token_files.write_token_files(documents, path, str(tmp_path / "files"))
-    rows = sorted(token_files.read_token_files(spark, str(tmp_path / "files"), order).collect(), key=lambda r: r["start"])
+    token_files.write_token_files(documents, path, str(tmp_path / "files"))
+    rows = sorted(token_files.read_token_files(spark, str(tmp_path / "files")).collect(), key=lambda r: r["start"])
     texts = sorted(made_up_texts)
     assert [r["doc_id"] for r in rows] == [i for i, _ in texts]
     ids = [[*i, 2] for i in expected_ids(path, [t for _, t in texts])]
@@ -98,5 +98,5 @@ def test_crossover_keeps_every_piece():
 
 def test_no_rows(spark, vocabularies, no_documents, tmp_path):
     assert packing.pack_texts(no_documents, f"{vocabularies}/byte_bpe_50k.json").count() == 0
-    order = token_files.write_token_files(no_documents, f"{vocabularies}/word_bpe_49k.json", str(tmp_path / "none"))
-    assert token_files.read_token_files(spark, str(tmp_path / "none"), order).count() == 0
+    token_files.write_token_files(no_documents, f"{vocabularies}/word_bpe_49k.json", str(tmp_path / "none"))
+    assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
