@@ -26,7 +26,8 @@ LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A run of digits either starts an address at its first digit or nowhere.
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+#: Possessive, as a long line of numbers would otherwise fill the memory with ways back.
+CARD = re.compile(r"[0-9](?:[\x20-]?+[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 DIGITS = re.compile(r"[^0-9]")
@@ -76,6 +77,9 @@ WORD = re.compile(r"\S+")
 MOST_WORDS = 4
 REACH = 3
 OTHER = len(KINDS)
+#: Words that the field judges at once. Longer stretches are judged in parts that share SHARED_WORDS words.
+CHAIN_WORDS = 2000
+SHARED_WORDS = 40
 #: Credentials written as such teach the field what a secret looks like.
 CREDENTIAL = re.compile(r"\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9/+_-]{8,}[\"']?|\bAKIA[A-Z0-9]{12,}\b", re.I)
 #: A credential's name and the first character of its value, which may be of letters alone.
@@ -85,10 +89,13 @@ EDGE = "\"'.,;:!?()[]{}<>"
 
 
 class Chain:
-    """Successive words of a text, by where they start and end."""
+    """Successive words of a text, by where they start and end.
 
-    def __init__(self, text: str, words: list[tuple[int, int]]):
-        self.text, self.words = text, words
+    ``own`` is the range of characters in which its segments begin; those beyond belong to the chains beside it.
+    """
+
+    def __init__(self, text: str, words: list[tuple[int, int]], own: tuple[int, int]):
+        self.text, self.words, self.own = text, words, own
         self._before = ["" if i == 0 else text[slice(*words[i - 1])].strip(EDGE).lower()[:20] for i in range(len(words))]
 
     def features(self, first: int, end: int) -> list[str]:
@@ -113,25 +120,40 @@ class Chain:
         return out
 
 
+def line_chains(text: str, start: int, end: int) -> Iterator[Chain]:
+    """The stretches of a line's words within REACH words of a telling one, in chains of up to CHAIN_WORDS."""
+    words, follow, between, begin = [], 0, [], start
+    for match in WORD.finditer(text, start, end):
+        if TELLING.search(text, *match.span()):
+            words += [*between, match.span()]
+            follow, between = REACH, []
+        elif follow:
+            words.append(match.span())
+            follow -= 1
+        else:
+            between.append(match.span())
+            if len(between) > REACH:
+                if words:
+                    yield Chain(text, words, (begin, end))
+                    words, begin = [], start
+                del between[0]
+        if len(words) >= CHAIN_WORDS:
+            middle = words[-SHARED_WORDS // 2][0]
+            yield Chain(text, words, (begin, middle))
+            words, begin = words[-SHARED_WORDS:], middle
+    if words:
+        yield Chain(text, words, (begin, end))
+
+
 def chains(text: str) -> Iterator[Chain]:
-    """The stretches of words within REACH words of a telling one, line by line."""
-    if not TELLING.search(text):
-        return
-    start = 0
-    for line in text.split("\n"):
-        if TELLING.search(line):
-            words = [(start + m.start(), start + m.end()) for m in WORD.finditer(line)]
-            telling = [i for i, (a, b) in enumerate(words) if TELLING.search(text, a, b)]
-            first = last = None
-            for i in telling:
-                if last is not None and i - REACH > last:
-                    yield Chain(text, words[first:last])
-                    first = None
-                first = max(0, i - REACH) if first is None else first
-                last = min(len(words), i + REACH + 1)
-            if last is not None:
-                yield Chain(text, words[first:last])
-        start += len(line) + 1
+    """The words that the field judges, line by line."""
+    start = 0 if TELLING.search(text) else len(text)
+    while start < len(text):
+        end = text.find("\n", start)
+        end = len(text) if end < 0 else end
+        if TELLING.search(text, start, end):
+            yield from line_chains(text, start, end)
+        start = end + 1
 
 
 class SegmentField:
@@ -201,11 +223,12 @@ class SegmentField:
 
     def find(self, text: str) -> list[Span]:
         """Spans of the kinds found, without quotes and stops at their edges."""
-        out = []
+        out, done = [], 0
         for chain in chains(text):
             for first, end, kind in self.segments(chain):
-                if kind != OTHER:
-                    start, stop = chain.words[first][0], chain.words[end - 1][1]
+                start, stop = chain.words[first][0], chain.words[end - 1][1]
+                if kind != OTHER and max(done, chain.own[0]) <= start < chain.own[1]:
+                    done = stop
                     body = text[start:stop]
                     start += len(body) - len(body.lstrip(EDGE))
                     stop -= len(body) - len(body.rstrip(EDGE))
@@ -228,15 +251,17 @@ def known_segments(chain: Chain, spans: Iterable[Span]) -> list[tuple[int, int,
     return out + [(i, i + 1, OTHER) for i in range(at, len(chain.words))]
 
 
-def train_field(docs: DataFrame, lines: int = 1500, rounds: int = 4) -> SegmentField:
-    """A field fitted to ``lines`` lines of ``text`` that may hold personal data, the first by hash.
+def train_field(docs: DataFrame, lines: int = 1500, rounds: int = 4, most_chars: int = 400, most_words: int = 60) -> SegmentField:
+    """A field fitted to ``lines`` stretches of ``text`` that may hold personal data, the first by hash.
+
+    Each is cut to ``most_chars`` characters and left out if it has over ``most_words`` words.
 
     The exact patterns and plainly written credentials serve as labels; the features don't hold them, so
     that the field also finds what is written otherwise.
     """
 
     def telling(batch):
-        return {"stretches": [[t[c.words[0][0]:c.words[-1][1]][:400] for c in chains(t)] if t else []
+        return {"stretches": [[t[c.words[0][0]:c.words[-1][1]][:most_chars] for c in chains(t)] if t else []
                               for t in batch.column("text").to_pylist()]}
 
     found = add_columns(docs.select("text"), telling, "stretches array<string>", keep=[])
@@ -249,7 +274,7 @@ def train_field(docs: DataFrame, lines: int = 1500, rounds: int = 4) -> SegmentF
         spans = secrets + [s for s in find_patterns(line) if not any(s[1] < e and s[2] > b for _, b, e in secrets)]
         for chain in chains(line):
             truth = known_segments(chain, spans)
-            if truth and len(chain.words) <= 60:
+            if truth and len(chain.words) <= most_words:
                 examples.append((chain, truth))
     for step in range(rounds):
         for chain, truth in examples:
@@ -269,7 +294,8 @@ def with_personal_data(docs: DataFrame, field: SegmentField | None, describe: Ca
     """Adds what ``describe(text, base spans, all spans)`` makes of each row's ``text``.
 
     A null or empty text has no spans. Rows are judged one by one, so repeated rows get the same result;
-    an input column named like a result is replaced.
+    an input column named like a result is replaced. Of a very long line the field judges CHAIN_WORDS words at
+    once, so that its memory doesn't grow with the line.
     """
     field = docs.sparkSession.sparkContext.broadcast(field)
 

@@ -42,6 +42,25 @@ def test_the_field_adds_to_the_patterns_and_masks(spark):
     assert none.count() == 0 and none.columns == docs.columns
 
 
+def test_a_long_line_is_judged_in_parts(monkeypatch):
+    # the keys are made up for the test
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=14)) + "42"
+    words = [key() if rng.random() < 0.3 else f"no{i % 10}" for i in range(3000)]
+    line = " ".join(words)
+    field = personal_data.SegmentField()
+    secret = personal_data.KINDS.index("secret")
+    for feature, weight in {"run 16+ with digits": 4.0, "run short with digits": -4.0}.items():
+        field.weights[feature] = np.eye(personal_data.OTHER + 1)[secret] * weight
+    for feature in ("words 2", "words 3", "words 4"):
+        field.weights[feature] = np.full(personal_data.OTHER + 1, -9.0)
+    whole = field.find(line)
+    monkeypatch.setattr(personal_data, "CHAIN_WORDS", 100)
+    assert max(len(c.words) for c in personal_data.chains(line)) == 100
+    assert field.find(line) == whole
+    assert [line[a:b] for kind, a, b in whole if kind == "secret"] == [w for w in words if len(w) == 16]
+
+
 def test_credentials_of_letters_alone_are_masked(spark):
     # the passwords are made up for the test
     rng = random.Random(3)
