@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import MAIN_FEED, Feed, damped, ratio
+from cadence.functions.columns import MAIN_FEED, DateLike, Feed, damped, ratio
 from cadence.operators.ranking import attach_to_entries, ranked_pairs, weighted_moments
+from cadence.operators.velocity import spread_over_report_dates
 
 ENTRY_COLUMNS = ("report_date", "isrc", "artist_id", "resource_rollup_id", "track_artist", "track_title",
                  "country_code", "country_name")
@@ -114,15 +115,35 @@ def chart_entries(base: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False
     return weekly_entries(base, ["streams", *[f"streams_{m}" for m in feed.chart_order]], _entry_keys(regions))
 
 
+def range_entries(daily: DataFrame, metadata: DataFrame, feed: Feed, regions: bool, start: DateLike, end: DateLike) -> DataFrame:
+    """As ``chart_entries``, for every report date in [start, end), from daily market counts.
+
+    The catalogue is attached to the finished entries. Rows dealt out by isrc stay in their tasks.
+    """
+    if regions:
+        daily = valid_regions(daily, REGION_COUNTRIES if feed is MAIN_FEED else None)
+    keys = ["report_date", "isrc", "country_code", "country_name", *(REGION_COLUMNS if regions else ())]
+    measures = ["streams", *[f"streams_{m}" for m in feed.chart_order]]
+    entries = weekly_entries(spread_over_report_dates(daily, start, end), measures, keys).join(metadata, "isrc")
+    return entries.select(*_entry_keys(regions), *[f"{m}_{week}" for m in measures for week in ("tw", "lw")])
+
+
 def chart_of_entries(entries: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False, top_k: int = DEFAULT_TOP_K,
                      rank_cap: int = DEFAULT_RANK_CAP, invert_rank_change: bool = False) -> DataFrame:
     """The chart of ``entries``, which are read twice: for the ranks and for the rows shown.
 
     Store entries that are dear to compute before ranking them.
     """
-    keys = _entry_keys(regions)
-    scored = score_entries(entries, REGION_MARKET if regions else COUNTRY_MARKET, rank_cap)
-    return scored.where(F.col("rank_tw") <= top_k).select(*_chart_columns(feed, keys, invert_rank_change))
+    scores = scored_pairs(entries, REGION_MARKET if regions else COUNTRY_MARKET, rank_cap)
+    return chart_of_scores(entries, scores, feed, regions, top_k, invert_rank_change)
+
+
+def chart_of_scores(entries: DataFrame, scores: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False,
+                    top_k: int = DEFAULT_TOP_K, invert_rank_change: bool = False) -> DataFrame:
+    """The chart of ``entries`` by the ranks and scores of their play pairs, as ``scored_pairs`` gives them."""
+    scored = attach_to_entries(entries, scores.where(F.col("rank_tw") <= top_k), REGION_MARKET if regions else COUNTRY_MARKET,
+                               ["rank_tw", "rank_lw", "transformed_diff", "rank_adj_score"])
+    return scored.select(*_chart_columns(feed, _entry_keys(regions), invert_rank_change))
 
 
 def velocity_scores(base: DataFrame, rank_cap: int = DEFAULT_RANK_CAP) -> DataFrame:

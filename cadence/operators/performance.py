@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cadence.functions.columns import DateLike, as_date
 from cadence.operators.archive import first_stream_dates
 from cadence.operators.catalogue import chart_metadata
-from cadence.operators.charts import COUNTRY_MARKET, DEFAULT_RANK_CAP, DEFAULT_TOP_K, market_ranks, score_entries
+from cadence.operators.charts import COUNTRY_MARKET, DEFAULT_RANK_CAP, DEFAULT_TOP_K, score_entries
 from cadence.operators.ranking import attach_to_entries, ranked_pairs
 from cadence.operators.velocity import EX_US_MARKET, GLOBAL_MARKET, market_rollup, window_days
+from cadence.sources.storage import stored
 
 
 def artist_entries(plays: DataFrame, resources: DataFrame, artist_names: DataFrame, report_date: DateLike) -> DataFrame:
@@ -41,13 +42,16 @@ def artist_velocity(entries: DataFrame, rank_cap: int = DEFAULT_RANK_CAP) -> Dat
         F.when(has_lw, F.col("rank_lw") - F.col("rank_tw")).alias("rank_change"), "rank_adj_score")
 
 
-def chart_history(base: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Chart career of every track per market over the report dates of ``base``.
+def chart_history(entries: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Chart career of every track per market over the report dates of the country charts' ``entries``.
 
-    A track is charted on a date if one of its entries with plays that week ranks within ``top_k``.
+    A track is charted on a date if one of its entries with plays that week ranks within ``top_k``. Only the
+    ranks are stored, few rows per market; the entries are computed twice and stay in their tasks.
     """
     track = ["country_code", "isrc"]
-    charted = market_ranks(base).where((F.col("rank_tw") <= top_k) & F.col("streams_tw").isNotNull())
+    shown = (F.col("rank_tw") <= top_k) & F.col("streams_tw").isNotNull()
+    ranks = stored(ranked_pairs(entries, COUNTRY_MARKET).where(shown), "chart_ranks")
+    charted = attach_to_entries(entries, ranks, COUNTRY_MARKET, ["rank_tw"])
     days = charted.groupBy(*track, "report_date").agg(
         F.min("rank_tw").alias("rank"), F.min(F.struct("track_title", "track_artist")).alias("shown"))
     # Within a run of consecutive dates, the date less its position is the same.

@@ -15,10 +15,13 @@ from cadence.functions.columns import POSTAL_FEED, DateLike, as_date
 from cadence.operators.catalogue import chart_metadata
 from cadence.operators.velocity import (
     MARKET_COLUMNS,
-    _report_window,
     attach_catalogue,
-    weekly_counts,
+    daily_counts,
     global_rollups,
+    range_base,
+    report_window,
+    track_tasks,
+    weekly_counts,
     window_days,
 )
 
@@ -87,27 +90,42 @@ def postal_geography(plays_postal: DataFrame, postcode_regions: DataFrame, zip_d
     )
 
 
+def _markets_with_totals(counts: DataFrame, postcode_regions: DataFrame, zip_dma: DataFrame, time: list[str]) -> DataFrame:
+    """Per-postcode counts placed in regions, and their Global and Ex-US totals, marked as ``total``."""
+    measures = POSTAL_FEED.measures
+    regional = place_postcodes(counts, postcode_regions, zip_dma, [*time, *POSTAL_KEYS, "isrc"], measures)
+    columns = [*time, *MARKET_COLUMNS, "isrc", *measures]
+    return regional.select(F.lit(False).alias("total"), *columns).unionByName(
+        global_rollups(counts, measures, time).select(F.lit(True).alias("total"), *columns))
+
+
 def postal_market_rollup(plays_postal: DataFrame, postcode_regions: DataFrame, zip_dma: DataFrame,
-                         report_date: DateLike | None = None, start: DateLike | None = None,
-                         end: DateLike | None = None) -> DataFrame:
+                         report_date: DateLike) -> DataFrame:
     """Postcode-feed weekly counts per market and track, with Global and Ex-US totals."""
-    feed = POSTAL_FEED
-    if report_date is not None:
-        plays_postal = window_days(plays_postal, F.date_sub(as_date(report_date), 13), as_date(report_date))
-    else:
-        plays_postal = _report_window(plays_postal, start, end)
-    per_postcode = weekly_counts(_postal_markets(plays_postal), feed, list(POSTAL_KEYS), report_date, start, end)
-    regional = place_postcodes(
-        per_postcode, postcode_regions, zip_dma,
-        ["report_date", *POSTAL_KEYS, "isrc", "week"], feed.measures,
-    )
-    totals = global_rollups(per_postcode, feed.measures)
-    return regional.unionByName(totals).select("report_date", *MARKET_COLUMNS, "isrc", "week", *feed.measures)
+    plays_postal = window_days(plays_postal, F.date_sub(as_date(report_date), 13), as_date(report_date))
+    counts = weekly_counts(_postal_markets(plays_postal), POSTAL_FEED, list(POSTAL_KEYS), report_date)
+    placed = _markets_with_totals(counts, postcode_regions, zip_dma, ["report_date", "week"])
+    return placed.select("report_date", *MARKET_COLUMNS, "isrc", "week", *POSTAL_FEED.measures)
+
+
+def dealt_markets_postal(plays_postal: DataFrame, postcode_regions: DataFrame, zip_dma: DataFrame, metadata: DataFrame,
+                         start: DateLike, end: DateLike) -> tuple[DataFrame, DataFrame]:
+    """Daily market counts of the tracks in ``metadata``, and ``metadata``, dealt out alike so that joins move neither."""
+    plays_postal = report_window(plays_postal, start, end)
+    tasks = track_tasks(plays_postal)
+    metadata = metadata.repartition(tasks, "isrc")
+    counts = daily_counts(_postal_markets(plays_postal), POSTAL_FEED, list(POSTAL_KEYS))
+    daily = _markets_with_totals(counts, postcode_regions, zip_dma, ["partition_date"]).repartition(tasks, "isrc")
+    return daily.join(metadata.select("isrc"), "isrc", "left_semi"), metadata
 
 
 def velocity_base_postal(plays_postal: DataFrame, postcode_regions: DataFrame, zip_dma: DataFrame,
                          resources: DataFrame, artist_names: DataFrame, report_date: DateLike | None = None,
                          start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Postcode-feed velocity base for one report date or every date in [start, end)."""
-    rolled = postal_market_rollup(plays_postal, postcode_regions, zip_dma, report_date, start, end)
-    return attach_catalogue(rolled, chart_metadata(resources, artist_names), POSTAL_FEED)
+    metadata = chart_metadata(resources, artist_names)
+    if report_date is not None:
+        rolled = postal_market_rollup(plays_postal, postcode_regions, zip_dma, report_date)
+        return attach_catalogue(rolled, metadata, POSTAL_FEED)
+    daily, metadata = dealt_markets_postal(plays_postal, postcode_regions, zip_dma, metadata, start, end)
+    return range_base(daily, metadata, POSTAL_FEED, start, end)

@@ -180,7 +180,8 @@ def artist_velocity(spark: SparkSession, root: str, report_date: DateLike = REPO
 def chart_history(spark: SparkSession, root: str, start: DateLike = BACKFILL_START,
                   end: DateLike = BACKFILL_END) -> DataFrame:
     """First and last day, days charted, longest run and peak of every track on the country charts."""
-    return performance.chart_history(jobs.build_base(InputTables(spark, root), MAIN_FEED, start=start, end=end))
+    build = jobs.RangeBuild.of(InputTables(spark, root), MAIN_FEED, jobs.report_dates(start, end))
+    return performance.chart_history(build.entries(regions=False))
 
 
 def release_performance(spark: SparkSession, root: str, since: DateLike = "2024-03-01") -> DataFrame:

@@ -149,30 +149,34 @@ class PartitionedTable:
                 values.append(raw)
         return values
 
-    def _conform(self, df: DataFrame) -> DataFrame:
-        """Rows in stored column order, rebalanced by partition value.
+    def _conform(self, df: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Rows in stored column order, rebalanced by partition value unless they are to stay in their tasks.
 
         Without the rebalance every task would write one file per partition value it holds; with it,
         each value's rows are hashed to one writer, which adaptive execution splits when the value is
         large. The writer count is the session's shuffle partition count, so writers stay parallel.
         """
         rows = df.select(*[F.col(c).cast(self.schema[c].dataType) for c in self._stored_order])
+        if not rebalance:
+            return rows
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return rows.hint("rebalance", writers, self.partition_column)
 
     def overwrite_partitions(self, df: DataFrame, requested: Iterable | None = None,
-                             produced: Iterable | None = None) -> None:
+                             produced: Iterable | None = None, rebalance: bool = True) -> None:
         """Replaces every partition present in ``df`` and leaves all others.
 
         With ``requested``, each requested partition that exists but receives no rows is cleared, so a
         rebuilt day that became empty does not keep its old rows. A caller that knows the new rows'
         partition values passes them as ``produced``; otherwise they are counted while the rows are written.
+        With ``rebalance=False`` each task writes the rows it holds, a file per partition value: for rows
+        that are many times larger than what they were made from, so that they are never shuffled.
         """
         self.ensure()
         stale = []
         if requested is not None:
             stale = sorted({_normalise(v) for v in requested} & {_normalise(v) for v in self.partitions()})
-        rows, seen = self._conform(df), None
+        rows, seen = self._conform(df, rebalance), None
         if stale and produced is not None:
             produced = {_normalise(v) for v in produced}
             stale = [v for v in stale if v not in produced]

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from cadence.plans import archive_runs, chart_runs
+import pytest
+
+from cadence.functions.columns import MAIN_FEED, POSTAL_FEED
+from cadence.plans import archive_runs, chart_runs, velocity_jobs
+from cadence.sources.tables import InputTables
 
 
 def plan(df) -> str:
@@ -52,3 +56,13 @@ def test_one_track_age_is_kept_before_counting(spark, tiny):
     first_filter = max(i for i, line in enumerate(text.splitlines()) if "= 30)" in line)
     first_count = max(i for i, line in enumerate(text.splitlines()) if "HashAggregate" in line and "user_id" in line)
     assert first_filter > first_count
+
+
+@pytest.mark.parametrize("feed", [MAIN_FEED, POSTAL_FEED], ids=lambda f: f.name)
+def test_rows_of_many_report_dates_are_not_shuffled(spark, tiny, feed):
+    """Only daily counts are dealt out; the rows of all report dates are made and joined in the tasks that hold them."""
+    build = velocity_jobs.RangeBuild.of(InputTables(spark, tiny), feed, velocity_jobs.report_dates("2024-03-14", "2024-04-30"))
+    for df in (build.base(), build.entries(regions=False), build.entries(regions=True)):
+        text = plan(df)
+        assert "Generate explode(sequence(" in text
+        assert not [line for line in text.splitlines() if "Exchange" in line and "report_date" in line]
