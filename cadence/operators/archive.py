@@ -26,6 +26,8 @@ LEAN_BACK = "Lean Back"
 DEFAULT_HORIZON = 365
 #: Log2 of a full sketch's buckets: about 0.8% standard error; small groups are kept exactly in few bytes.
 SKETCH_SIZE = 14
+#: Shares into which the listeners of a track are dealt to find its first day.
+LISTENER_SHARES = 16
 
 ARCHIVE_COLUMNS = (
     "isrc", "first_stream_date", "stream_date", "day_since_first_stream", "user_country_code",
@@ -85,6 +87,19 @@ def with_track_age(groups: DataFrame, first_dates: DataFrame, horizon: int = DEF
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
+def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int) -> DataFrame:
+    """As ``with_track_age`` for single plays, with each track's listeners spread over several tasks.
+
+    Every track's first day is there once for each share of its listeners, so that a track with a tenth of
+    all plays isn't joined in one task.
+    """
+    share = F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_SHARES)).cast("int")
+    dates = first_dates.select("*", F.explode(F.sequence(F.lit(0), F.lit(LISTENER_SHARES - 1))).alias("share"))
+    age = F.datediff(F.col("stream_date"), F.col("first_stream_date")).cast("long")
+    joined = plays.withColumn("share", share).join(dates, ["isrc", "share"]).drop("share")
+    return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
+
+
 def _listener_counts(plays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Plays and distinct listeners at all three grains, one row per (day, track, play date, country, source).
 
@@ -92,8 +107,9 @@ def _listener_counts(plays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """
     track_day = [*TRACK_DAY, *extra]
     lf = F.col("engagement_style") == LEAN_FORWARD
+    # A listener has few plays of a track in a day: counting them before the shuffle would only fill the memory.
     listeners = (
-        with_split_source(plays)
+        with_split_source(plays).repartition(*TRACK_DAY, "user_id")
         .groupBy(*track_day, "user_id", "stream_source", "user_country_code", "user_country_name")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(lf).alias("lf_plays"))
     )
@@ -153,7 +169,7 @@ def archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampL
     ``with_day_listeners=False`` is the reduced form: it omits ``users_isrc_day``, the distinct count
     per track and day. A filter on ``day_since_first_stream`` reaches the plays before they are counted.
     """
-    young = with_track_age(plays, first_dates, horizon)
+    young = _young_plays(plays, first_dates, horizon)
     return _archive_select(_listener_counts(young, ["first_stream_date"]), load_time, with_day_listeners)
 
 

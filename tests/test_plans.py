@@ -50,6 +50,12 @@ def test_listener_counts_read_plays_once_and_shuffle_by_listener(spark, tiny):
         assert "collect_set" not in text
 
 
+def test_plays_of_one_track_are_joined_in_several_tasks(spark, tiny):
+    """The join with the first days has the listener's share in its key, so that no track lands in one task."""
+    joins = [line for line in plan(archive_runs.archive_daily(spark, tiny)).splitlines() if "Join [" in line]
+    assert joins and all("share#" in line for line in joins)
+
+
 def test_one_track_age_is_kept_before_counting(spark, tiny):
     """The shuffles of an age slice follow the filter on that age."""
     text = plan(archive_runs.age_slice(spark, tiny, age=30))
