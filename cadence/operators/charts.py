@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import MAIN_FEED, DateLike, Feed, damped, ratio
-from cadence.operators.ranking import attach_to_entries, ranked_pairs, weighted_moments
+from cadence.operators.ranking import attach_to_entries, ranked_pairs, weighted_moments, with_least_plays
 from cadence.operators.velocity import spread_over_report_dates
 
 ENTRY_COLUMNS = ("report_date", "isrc", "artist_id", "resource_rollup_id", "track_artist", "track_title",
@@ -115,16 +115,28 @@ def chart_entries(base: DataFrame, feed: Feed = MAIN_FEED, regions: bool = False
     return weekly_entries(base, ["streams", *[f"streams_{m}" for m in feed.chart_order]], _entry_keys(regions))
 
 
-def range_entries(daily: DataFrame, metadata: DataFrame, feed: Feed, regions: bool, start: DateLike, end: DateLike) -> DataFrame:
+def range_entries(daily: DataFrame, metadata: DataFrame, feed: Feed, regions: bool, start: DateLike, end: DateLike,
+                  least: DataFrame | None = None) -> DataFrame:
     """As ``chart_entries``, for every report date in [start, end), from daily market counts.
 
-    The catalogue is attached to the finished entries. Rows dealt out by isrc stay in their tasks.
+    The catalogue is attached to the finished entries. Rows dealt out by isrc stay in their tasks. With ``least``,
+    as ``least_plays`` gives it, only entries with that many plays this week are made.
     """
     if regions:
         daily = valid_regions(daily, REGION_COUNTRIES if feed is MAIN_FEED else None)
     keys = ["report_date", "isrc", "country_code", "country_name", *(REGION_COLUMNS if regions else ())]
     measures = ["streams", *[f"streams_{m}" for m in feed.chart_order]]
-    entries = weekly_entries(spread_over_report_dates(daily, start, end), measures, keys).join(metadata, "isrc")
+    market = REGION_MARKET if regions else COUNTRY_MARKET
+    if least is not None:
+        # A track with too few plays in all days together is in no chart: most tracks of a large market.
+        places = list(market[1:])
+        lowest = least.groupBy(*places).agg(F.min("least").alias("least"))
+        in_all = F.sum("streams").over(Window.partitionBy("isrc", *places))
+        daily = with_least_plays(daily.withColumn("in_all", in_all), lowest, places, "in_all").drop("in_all")
+    entries = weekly_entries(spread_over_report_dates(daily, start, end), measures, keys)
+    if least is not None:
+        entries = with_least_plays(entries, least, market, "streams_tw")
+    entries = entries.join(metadata, "isrc")
     return entries.select(*_entry_keys(regions), *[f"{m}_{week}" for m in measures for week in ("tw", "lw")])
 
 

@@ -73,6 +73,21 @@ def weighted_moments(pairs: DataFrame, market: Sequence[str], value: str, weight
     return with_spread.withColumn(std_column, std).drop("_count", "_squares")
 
 
+def least_plays(pairs: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Per market, the fewest plays this week among ``pairs``; 0 if one of them has none.
+
+    Cut ``pairs`` by ``rank_tw`` first: an entry then ranks within the cut if it has that many plays. There is one
+    row per market, however many plays there are, so the result is small enough to be sent to every task.
+    """
+    return pairs.groupBy(*market).agg(F.min(F.coalesce("streams_tw", F.lit(0))).alias("least"))
+
+
+def with_least_plays(rows: DataFrame, least: DataFrame, market: Sequence[str], plays: str) -> DataFrame:
+    """The rows whose ``plays`` reach the least number of their market."""
+    joined = _attach(rows, least, market, ["least"])
+    return joined.where(F.coalesce(plays, F.lit(0)) >= F.col("least")).drop("least")
+
+
 def attach_to_entries(entries: DataFrame, pairs: DataFrame, market: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Joins per-pair results back to every entry of the pair."""
     return _attach(entries, pairs, [*market, "streams_tw", "streams_lw"], columns)

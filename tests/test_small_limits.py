@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.functions.columns import MAIN_FEED, POSTAL_FEED
 from cadence.operators.archive import archive_rows, first_stream_dates, ingestion_days
-from cadence.plans import chart_runs, chart_sql
+from cadence.operators.charts import COUNTRY_MARKET, REGION_MARKET
+from cadence.operators.ranking import attach_to_entries, least_plays, ranked_pairs
+from cadence.plans import chart_runs, chart_sql, velocity_jobs
 from cadence.plans.archive_sql import ONE_DAY, archive_sql
 from cadence.plans.velocity_jobs import build_base, region_chart
 from cadence.sources.tables import InputTables
@@ -38,3 +41,15 @@ def test_archive_short_horizon(spark, small):
                         "2024-05-01 00:00:00", horizon=14).drop("partition_date")
     assert compare_with_sql(rows, small, archive_sql(ONE_DAY, horizon=14)) is None
     assert rows.count() > 0
+
+
+def test_only_shown_entries_are_made_for_a_chart(spark, tiny):
+    """With the least plays that a chart takes, exactly the entries within the cut are left."""
+    build = velocity_jobs.RangeBuild.of(InputTables(spark, tiny), MAIN_FEED, ["2024-04-01", "2024-04-02"])
+    for regions, market in ((False, COUNTRY_MARKET), (True, REGION_MARKET)):
+        entries = build.entries(regions)
+        top = ranked_pairs(entries, market).where(F.col("rank_tw") <= 3)
+        shown = build.entries(regions, least_plays(top, market))
+        expected = attach_to_entries(entries, top, market, [])
+        assert 0 < shown.count() < entries.count()
+        assert shown.exceptAll(expected).isEmpty() and expected.exceptAll(shown).isEmpty()
