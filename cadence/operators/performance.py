@@ -11,7 +11,6 @@ from cadence.operators.catalogue import chart_metadata
 from cadence.operators.charts import COUNTRY_MARKET, DEFAULT_RANK_CAP, DEFAULT_TOP_K, score_entries
 from cadence.operators.ranking import attach_to_entries, ranked_pairs
 from cadence.operators.velocity import EX_US_MARKET, GLOBAL_MARKET, market_rollup, window_days
-from cadence.sources.storage import stored
 
 
 def artist_entries(plays: DataFrame, resources: DataFrame, artist_names: DataFrame, report_date: DateLike) -> DataFrame:
@@ -42,15 +41,18 @@ def artist_velocity(entries: DataFrame, rank_cap: int = DEFAULT_RANK_CAP) -> Dat
         F.when(has_lw, F.col("rank_lw") - F.col("rank_tw")).alias("rank_change"), "rank_adj_score")
 
 
-def chart_history(entries: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+def charted_pairs(entries: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Ranks of the play pairs with plays this week that rank within ``top_k`` on the country charts."""
+    shown = (F.col("rank_tw") <= top_k) & F.col("streams_tw").isNotNull()
+    return ranked_pairs(entries, COUNTRY_MARKET).where(shown)
+
+
+def chart_history(entries: DataFrame, ranks: DataFrame) -> DataFrame:
     """Chart career of every track per market over the report dates of the country charts' ``entries``.
 
-    A track is charted on a date if one of its entries with plays that week ranks within ``top_k``. Only the
-    ranks are stored, few rows per market; the entries are computed twice and stay in their tasks.
+    A track is charted on a date if one of its entries is among ``ranks``, as ``charted_pairs`` gives them.
     """
     track = ["country_code", "isrc"]
-    shown = (F.col("rank_tw") <= top_k) & F.col("streams_tw").isNotNull()
-    ranks = stored(ranked_pairs(entries, COUNTRY_MARKET).where(shown), "chart_ranks")
     charted = attach_to_entries(entries, ranks, COUNTRY_MARKET, ["rank_tw"])
     days = charted.groupBy(*track, "report_date").agg(
         F.min("rank_tw").alias("rank"), F.min(F.struct("track_title", "track_artist")).alias("shown"))

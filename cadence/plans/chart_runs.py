@@ -16,6 +16,7 @@ from cadence.operators import charts, performance, velocity
 from cadence.operators.catalogue import catalogue_entries as _catalogue_entries
 from cadence.operators.charts import DEFAULT_RANK_CAP, DEFAULT_TOP_K
 from cadence.operators.postal import postal_geography as _postal_geography
+from cadence.operators.ranking import least_plays
 from cadence.plans import velocity_jobs as jobs
 from cadence.sources import storage
 from cadence.sources.tables import InputTables
@@ -181,7 +182,9 @@ def chart_history(spark: SparkSession, root: str, start: DateLike = BACKFILL_STA
                   end: DateLike = BACKFILL_END) -> DataFrame:
     """First and last day, days charted, longest run and peak of every track on the country charts."""
     build = jobs.RangeBuild.of(InputTables(spark, root), MAIN_FEED, jobs.report_dates(start, end))
-    return performance.chart_history(build.entries(regions=False))
+    ranks = storage.stored(performance.charted_pairs(build.entries(regions=False)), "chart_ranks")
+    least = storage.stored(least_plays(ranks, charts.COUNTRY_MARKET), "chart_limits")
+    return performance.chart_history(build.entries(regions=False, least=least), ranks)
 
 
 def release_performance(spark: SparkSession, root: str, since: DateLike = "2024-03-01") -> DataFrame:
