@@ -28,6 +28,8 @@ DEFAULT_HORIZON = 365
 SKETCH_SIZE = 14
 #: Shares into which the listeners of a track are dealt to find its first day.
 LISTENER_SHARES = 16
+#: Plays whose listeners are counted in one task, so that its memory doesn't grow with the feed.
+PLAYS_PER_TASK = 250_000
 
 ARCHIVE_COLUMNS = (
     "isrc", "first_stream_date", "stream_date", "day_since_first_stream", "user_country_code",
@@ -100,16 +102,21 @@ def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int) -> Data
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
-def _listener_counts(plays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def _listener_tasks(plays: DataFrame) -> int:
+    return max(plays.sparkSession.sparkContext.defaultParallelism, -(-plays.count() // PLAYS_PER_TASK))
+
+
+def _listener_counts(plays: DataFrame, tasks: int, extra: Sequence[str] = ()) -> DataFrame:
     """Plays and distinct listeners at all three grains, one row per (day, track, play date, country, source).
 
-    ``extra`` are columns that the track and play date determine, carried along as keys.
+    The listeners are dealt out to ``tasks`` tasks. ``extra`` are columns that the track and play date determine,
+    carried along as keys.
     """
     track_day = [*TRACK_DAY, *extra]
     lf = F.col("engagement_style") == LEAN_FORWARD
     # A listener has few plays of a track in a day: counting them before the shuffle would only fill the memory.
     listeners = (
-        with_split_source(plays).repartition(*TRACK_DAY, "user_id")
+        with_split_source(plays).repartition(tasks, *TRACK_DAY, "user_id")
         .groupBy(*track_day, "user_id", "stream_source", "user_country_code", "user_country_name")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(lf).alias("lf_plays"))
     )
@@ -135,7 +142,7 @@ def _listener_counts(plays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         F.count_if("first_in_day").alias("in_day"),
         F.count_if(F.col("first_in_day") & F.col("engaged")).alias("engaged"),
     )
-    groups = named.repartition(*TRACK_DAY).groupBy(*track_day, source, country).agg(
+    groups = named.repartition(tasks, *TRACK_DAY).groupBy(*track_day, source, country).agg(
         F.min(name).alias(name),
         F.sum("plays").alias("stream_count"),
         F.sum("lf_plays").alias("lean_forward_stream_count"),
@@ -170,7 +177,7 @@ def archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampL
     per track and day. A filter on ``day_since_first_stream`` reaches the plays before they are counted.
     """
     young = _young_plays(plays, first_dates, horizon)
-    return _archive_select(_listener_counts(young, ["first_stream_date"]), load_time, with_day_listeners)
+    return _archive_select(_listener_counts(young, _listener_tasks(plays), ["first_stream_date"]), load_time, with_day_listeners)
 
 
 def _sketch(column) -> Column:
@@ -247,7 +254,7 @@ def windowed_play_counts(plays: DataFrame) -> DataFrame:
 
 def distinct_listeners(plays: DataFrame) -> DataFrame:
     """Exact distinct listeners at the three grains, plus engaged listeners, for every group."""
-    return _listener_counts(plays).select(
+    return _listener_counts(plays, _listener_tasks(plays)).select(
         *TRACK_DAY, "user_country_code", "stream_source", "users", "users_isrc_day_sos", "users_isrc_day_lf",
         "users_isrc_day")
 

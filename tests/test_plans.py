@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cadence.functions.columns import MAIN_FEED, POSTAL_FEED
+from cadence.operators import archive
 from cadence.plans import archive_runs, chart_runs, velocity_jobs
 from cadence.sources.tables import InputTables
 
@@ -50,6 +53,13 @@ def test_listener_counts_read_plays_once_and_shuffle_by_listener(spark, tiny):
         assert "collect_set" not in text
 
 
+def test_tasks_that_count_listeners_grow_in_number_not_in_size(spark, tiny, monkeypatch):
+    monkeypatch.setattr(archive, "PLAYS_PER_TASK", 100)
+    tasks = -(-InputTables(spark, tiny).plays.count() // 100)
+    dealt = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(archive_runs.distinct_listeners(spark, tiny)))
+    assert tasks > 4 and [int(n) for n in dealt] == [tasks, tasks]
+
+
 def test_plays_of_one_track_are_joined_in_several_tasks(spark, tiny):
     """The join with the first days has the listener's share in its key, so that no track lands in one task."""
     joins = [line for line in plan(archive_runs.archive_daily(spark, tiny)).splitlines() if "Join [" in line]
