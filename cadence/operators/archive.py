@@ -102,7 +102,8 @@ def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int) -> Data
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
-def _listener_tasks(plays: DataFrame) -> int:
+def listener_tasks(plays: DataFrame) -> int:
+    """How many tasks the listeners of ``plays`` are dealt out to."""
     return max(plays.sparkSession.sparkContext.defaultParallelism, -(-plays.count() // PLAYS_PER_TASK))
 
 
@@ -177,7 +178,7 @@ def archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampL
     per track and day. A filter on ``day_since_first_stream`` reaches the plays before they are counted.
     """
     young = _young_plays(plays, first_dates, horizon)
-    return _archive_select(_listener_counts(young, _listener_tasks(plays), ["first_stream_date"]), load_time, with_day_listeners)
+    return _archive_select(_listener_counts(young, listener_tasks(plays), ["first_stream_date"]), load_time, with_day_listeners)
 
 
 def _sketch(column) -> Column:
@@ -254,7 +255,7 @@ def windowed_play_counts(plays: DataFrame) -> DataFrame:
 
 def distinct_listeners(plays: DataFrame) -> DataFrame:
     """Exact distinct listeners at the three grains, plus engaged listeners, for every group."""
-    return _listener_counts(plays, _listener_tasks(plays)).select(
+    return _listener_counts(plays, listener_tasks(plays)).select(
         *TRACK_DAY, "user_country_code", "stream_source", "users", "users_isrc_day_sos", "users_isrc_day_lf",
         "users_isrc_day")
 

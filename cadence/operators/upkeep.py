@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import DateLike, TimestampLike, as_date, as_timestamp
+from cadence.operators.archive import listener_tasks
 
 DAY = "partition_date"
 ARCHIVE_EPOCH = "2013-09-01"
@@ -187,7 +188,14 @@ def without_redeliveries(plays: DataFrame) -> DataFrame:
     All rows of a day loaded on one UTC date are a delivery. Rows that differ in report and load time alone are
     alike, and count as often as the delivery with most of them holds them: a play repeated within a delivery
     keeps counting, one that only comes again in another doesn't.
+
+    Plays are shuffled once, to tasks that hold a part of one day or two: both counts are taken there, and the
+    rows can be stored by day from there.
     """
     columns = [c for c in plays.columns if c not in ("partner_report_datetime", "load_datetime")]
-    per_delivery = plays.groupBy(*columns, F.expr("unix_micros(load_datetime) div 86400000000").alias("delivery")).agg(F.count("*").alias("n"))
-    return per_delivery.groupBy(*columns).agg(F.max("n").alias("stream_count"), F.sum("n").alias("delivered_count"))
+    dealt = (plays.select(*columns, F.expr("unix_micros(load_datetime) div 86400000000").alias("delivery"),
+                          F.xxhash64("isrc", "user_id").alias("part"))
+             .repartitionByRange(listener_tasks(plays), DAY, "part"))
+    per_delivery = dealt.groupBy(*columns, "part", "delivery").agg(F.count("*").alias("n"))
+    counts = per_delivery.groupBy(*columns, "part").agg(F.max("n").alias("stream_count"), F.sum("n").alias("delivered_count"))
+    return counts.drop("part")

@@ -74,7 +74,7 @@ def redelivery_cleanup(spark: SparkSession, root: str) -> DataFrame:
     clean = upkeep.without_redeliveries(InputTables(spark, root).plays)
     name = storage.unique_name("clean_feed")
     table = storage.PartitionedTable(spark, name, storage.new_location(spark, name), storage.schema_of(clean), "partition_date")
-    table.overwrite_partitions(clean)
+    table.overwrite_partitions(clean, rebalance=False)
     daily = table.read().groupBy("partition_date").agg(F.sum("delivered_count").alias("delivered"), F.sum("stream_count").alias("kept"))
     storage.stored(daily, "redelivered_days")
     return table.read()

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cadence.functions.columns import MAIN_FEED, POSTAL_FEED
-from cadence.operators import archive
+from cadence.operators import archive, upkeep
 from cadence.plans import archive_runs, chart_runs, velocity_jobs
 from cadence.sources.tables import InputTables
 
@@ -60,6 +60,11 @@ def test_tasks_that_count_listeners_grow_in_number_not_in_size(spark, tiny, monk
     assert tasks > 4 and [int(n) for n in dealt] == [tasks, tasks]
 
 
+def test_plays_are_shuffled_once_to_find_redeliveries(spark, tiny):
+    text = plan(upkeep.without_redeliveries(InputTables(spark, tiny).plays))
+    assert len(re.findall(r"Exchange \w+partitioning", text)) == 1
+
+
 def test_plays_of_one_track_are_joined_in_several_tasks(spark, tiny):
     """The join with the first days has the listener's share in its key, so that no track lands in one task."""
     joins = [line for line in plan(archive_runs.archive_daily(spark, tiny)).splitlines() if "Join [" in line]
