@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import DateLike, as_date
-from cadence.operators.archive import first_stream_dates
+from cadence.operators.archive import first_stream_dates, listener_tasks
 from cadence.operators.graphs import walk_shares
 from cadence.operators.numbering import numbered
 from cadence.sources.storage import stored
@@ -56,7 +56,9 @@ def similar_tracks(plays: DataFrame, least_similarity: float = 0.2, least_audien
     Pairs are proposed by bands of least hashes (MinHash), which find more than nine in ten of them at the
     default similarity, and checked against the whole audiences, so the figures returned are exact.
     """
-    audience = stored(plays.where("isrc IS NOT NULL AND user_id IS NOT NULL").select("isrc", "user_id").distinct(), "audiences")
+    heard = plays.where("isrc IS NOT NULL AND user_id IS NOT NULL").select("isrc", "user_id")
+    # Stored by ranges of tracks, a track's listeners lie together: their least hashes are found before the shuffle.
+    audience = stored(heard.repartitionByRange(listener_tasks(plays), "isrc", "user_id").distinct(), "audiences")
     listener = F.xxhash64("user_id")
     hashes = [F.min(F.xxhash64(listener, F.lit(i))).alias(f"h{i}") for i in range(BANDS * BAND_ROWS)]
     signed = audience.groupBy("isrc").agg(F.count("*").alias("listeners"), *hashes).where(F.col("listeners") >= least_audience)

@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cadence.operators import duplicates, graphs, levels
+from cadence.operators import audience, duplicates, graphs, levels
 from cadence.plans import audience_runs
+from cadence.sources.storage import stored
+from cadence.sources.tables import InputTables
 from cadence.streaming.reconciliation import reconcile_deliveries
 
 
@@ -196,3 +198,15 @@ def test_reconciliation_goes_on_after_a_restart(spark, tmp_path):
     arrive("plays", [("2024-03-02", "2024-03-04 05:00:00")], loads)
     expected = {"2024-03-01": (2, 9, 2, "files waiting"), "2024-03-02": (1, 7, 1, "matched"), "2024-03-03": (0, 0, 1, "no files")}
     assert run() == expected and run() == expected
+
+
+def test_listeners_of_a_track_are_stored_together(spark, tiny, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(audience, "stored", noted)
+    audience.similar_tracks(InputTables(spark, tiny).plays)
+    assert plans["audiences"].count("Exchange ") == 1 and "Exchange rangepartitioning(isrc" in plans["audiences"]
