@@ -87,3 +87,13 @@ def test_rows_of_many_report_dates_are_not_shuffled(spark, tiny, feed):
         text = plan(df)
         assert "Generate explode(sequence(" in text
         assert not [line for line in text.splitlines() if "Exchange" in line and "report_date" in line]
+
+
+@pytest.mark.parametrize("feed", [MAIN_FEED, POSTAL_FEED], ids=lambda f: f.name)
+def test_plays_are_counted_once_for_all_charts_of_many_report_dates(spark, tiny, feed):
+    """Base and chart entries of a kept build are made without a shuffle, and equal those made from the plays."""
+    build = velocity_jobs.RangeBuild.of(InputTables(spark, tiny), feed, ["2024-04-01", "2024-04-02"])
+    kept = build.kept()
+    for old, new in ((build.base(), kept.base()), (build.entries(regions=True), kept.entries(regions=True))):
+        assert "Exchange hashpartitioning" not in plan(new)
+        assert not new.isEmpty() and new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
