@@ -96,15 +96,18 @@ class PartitionedTable:
     """A Parquet catalog table partitioned by one column, stored at ``location``.
 
     ``schema`` lists the columns in their output order, the partition column included; reads return
-    that order. Writes take any DataFrame holding those columns.
+    that order. Writes take any DataFrame holding those columns. With ``part_column`` each partition has
+    parts, one per value of that column, and ``overwrite_partitions`` replaces only the parts it gets rows for.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, partition_column: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, partition_column: str,
+                 part_column: str | None = None):
         self.spark = spark
         self.name = name
         self.location = location
         self.schema = schema
         self.partition_column = partition_column
+        self.folders = [partition_column, *([part_column] if part_column else [])]
 
     @property
     def columns(self) -> list[str]:
@@ -116,7 +119,7 @@ class PartitionedTable:
 
     @property
     def _stored_order(self) -> list[str]:
-        return [c for c in self.columns if c != self.partition_column] + [self.partition_column]
+        return [c for c in self.columns if c not in self.folders] + self.folders
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -131,7 +134,7 @@ class PartitionedTable:
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}) USING parquet "
-            f"PARTITIONED BY (`{self.partition_column}`) LOCATION '{self.location}'"
+            f"PARTITIONED BY ({', '.join(f'`{c}`' for c in self.folders)}) LOCATION '{self.location}'"
         )
         try:
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
@@ -149,8 +152,7 @@ class PartitionedTable:
         """Partition values registered in the catalog (metadata only, no data read)."""
         self.ensure()
         values = []
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            raw = row[0].split("=", 1)[1]
+        for raw in dict.fromkeys(r[0].split("/")[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()):
             if isinstance(self._partition_type, DateType):
                 values.append(dt.date.fromisoformat(raw))
             elif raw.lstrip("-").isdigit():
@@ -193,7 +195,8 @@ class PartitionedTable:
         elif stale:
             seen = Observation()
             rows = rows.observe(seen, *[F.count_if(F.col(self.partition_column) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(stale)])
-        with partition_overwrite(self.spark, "dynamic"):
+        # The rows of a streamed batch have a session of their own, and the write follows its settings.
+        with partition_overwrite(df.sparkSession, "dynamic"):
             rows.write.insertInto(self.name, overwrite=True)
         for i, value in enumerate(stale):
             if seen is None or not seen.get[f"n{i}"]:

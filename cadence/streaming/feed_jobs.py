@@ -5,9 +5,9 @@ Each job reads the landing folder as a file stream and handles every micro-batch
 last committed batch, and every batch's writes are idempotent: a batch replayed after a failure
 replaces exactly what its first attempt wrote.
 
-The archive and chart jobs keep a mirror of the rows seen so far, partitioned by ingestion day, with
-the id of the batch that brought each row. A batch rewrites the mirror's touched days (dropping any
-rows an earlier attempt of the same batch left) and rebuilds its results from those days whole. The
+The archive and chart jobs keep a mirror of the rows seen so far, partitioned by ingestion day and by
+the batch that brought the rows. A batch writes only its own rows (replacing those that an earlier
+attempt of it left) and rebuilds its results from the days it touches, read whole from the mirror. The
 running counts job instead keeps per-key counts in Spark's state store and upserts the updated keys.
 """
 
@@ -42,10 +42,10 @@ def read_feed_stream(spark: SparkSession, landing: str, schema: StructType, file
 
 
 def mirror_table(spark: SparkSession, schema: StructType, label: str = "feed_mirror") -> PartitionedTable:
-    """A day-partitioned table of the rows seen so far, each tagged with its batch id."""
+    """A table of the rows seen so far, partitioned by day, with a part for each batch that brought rows of the day."""
     fields = list(schema.fields) + [StructField(BATCH, LongType(), True)]
     name = unique_name(label)
-    return PartitionedTable(spark, name, new_location(spark, name), StructType(fields), DAY)
+    return PartitionedTable(spark, name, new_location(spark, name), StructType(fields), DAY, BATCH)
 
 
 def _touched_days(batch: DataFrame) -> list[dt.date]:
@@ -53,21 +53,16 @@ def _touched_days(batch: DataFrame) -> list[dt.date]:
     return [r[0] for r in batch.select(DAY).distinct().collect() if r[0] is not None]
 
 
-def merge_into_mirror(mirror: PartitionedTable, batch: DataFrame, batch_id: int) -> tuple[list[dt.date], DataFrame]:
+def add_to_mirror(mirror: PartitionedTable, batch: DataFrame, batch_id: int) -> tuple[list[dt.date], DataFrame]:
     """Adds a batch to the mirror; returns its days and every mirrored row of those days.
 
-    Rows an earlier attempt of the same batch left behind are dropped first, so a replay adds the
-    batch once. The merged rows are checkpointed to the shared folder, which cuts the lineage before
-    the days they were read from are overwritten.
+    A replayed batch has the same rows as before and replaces its own parts of the days, so it is added once.
+    Rows of other batches are neither read nor written again, and each task writes the rows that it has read.
     """
-    days = _touched_days(batch)
-    if not days:
-        return days, None
-    seen = mirror.read().where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
-    merged = seen.unionByName(batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
-    merged = merged.checkpoint(eager=True)
-    mirror.overwrite_partitions(merged, days, days)
-    return days, merged
+    mirror.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id)), rebalance=False)
+    rows = mirror.read()
+    days = _touched_days(rows.where(F.col(BATCH) == batch_id))
+    return days, rows.where(F.col(DAY).isin(days)).drop(BATCH)
 
 
 @dataclass
@@ -103,10 +98,10 @@ def archive_stream_refresh(spark: SparkSession, stream: DataFrame, first_dates:
     The rebuilt days are stamped with the batch's processing time as ``load_datetime``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days, rows = merge_into_mirror(mirror, batch, batch_id)
+        days, rows = add_to_mirror(mirror, batch, batch_id)
         if days:
             stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ") + "Z"
-            archive.overwrite_partitions(archive_rows(rows.drop(BATCH), first_dates, F.lit(stamp).cast("timestamp")),
+            archive.overwrite_partitions(archive_rows(rows, first_dates, F.lit(stamp).cast("timestamp")),
                                          days)
 
     return StreamRun(_start(stream, handle, checkpoint, spark, "archive_stream"), archive)
@@ -137,7 +132,7 @@ def delivery_triggered_charts(spark: SparkSession, stream: DataFrame, resources:
     A batch touching day t affects each report date D with D-13 <= t <= D. Report dates ``first_report_date``, by default thirteen days after the first day seen, and end with the last.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days, _ = merge_into_mirror(mirror, batch, batch_id)
+        days, _ = add_to_mirror(mirror, batch, batch_id)
         if not days:
             return
         affected = _dates_to_chart(mirror.partitions(), days, charts.partitions(), first_report_date)

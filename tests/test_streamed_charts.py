@@ -34,3 +34,16 @@ def test_gaps_late_first_day_and_restart_equal_a_backfill(spark, tiny):
     assert {r[0] for r in streamed.select("report_date").distinct().collect()} == {
         dt.date(2024, 3, d) for d in (14, 15, 16, 17)}
     assert compare_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()]) is None
+
+
+def test_a_batch_leaves_the_mirrored_rows_of_other_batches_alone(spark, tiny):
+    """Two batches bring rows of the same day; the second is replayed. Each is stored once, in files of its own."""
+    plays = InputTables(spark, tiny).plays.where("partition_date = '2024-03-05'")
+    mirror = feed_jobs.mirror_table(spark, plays.schema)
+    feed_jobs.add_to_mirror(mirror, plays.where("isrc < 'X'"), 0)
+    before = set(mirror.read().inputFiles())
+    for _ in range(2):
+        days, rows = feed_jobs.add_to_mirror(mirror, plays.where("isrc >= 'X' OR isrc IS NULL"), 1)
+    assert days == [dt.date(2024, 3, 5)] == mirror.partitions()
+    assert before < set(mirror.read().inputFiles())
+    assert rows.exceptAll(plays).isEmpty() and plays.exceptAll(rows).isEmpty()
