@@ -26,7 +26,7 @@ LEAN_BACK = "Lean Back"
 DEFAULT_HORIZON = 365
 #: Log2 of a full sketch's buckets: about 0.8% standard error; small groups are kept exactly in few bytes.
 SKETCH_SIZE = 14
-#: Shares into which the listeners of a track are dealt to find its first day.
+#: Shares into which the listeners of a track are dealt to find its first day and to count them.
 LISTENER_SHARES = 16
 #: Plays whose listeners are counted in one task, so that its memory doesn't grow with the feed.
 PLAYS_PER_TASK = 250_000
@@ -89,16 +89,19 @@ def with_track_age(groups: DataFrame, first_dates: DataFrame, horizon: int = DEF
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
+def _listener_share() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_SHARES)).cast("int")
+
+
 def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int) -> DataFrame:
     """As ``with_track_age`` for single plays, with each track's listeners spread over several tasks.
 
     Every track's first day is there once for each share of its listeners, so that a track with a tenth of
     all plays isn't joined in one task.
     """
-    share = F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_SHARES)).cast("int")
     dates = first_dates.select("*", F.explode(F.sequence(F.lit(0), F.lit(LISTENER_SHARES - 1))).alias("share"))
     age = F.datediff(F.col("stream_date"), F.col("first_stream_date")).cast("long")
-    joined = plays.withColumn("share", share).join(dates, ["isrc", "share"]).drop("share")
+    joined = plays.withColumn("share", _listener_share()).join(dates, ["isrc", "share"]).drop("share")
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
@@ -110,22 +113,22 @@ def listener_tasks(plays: DataFrame) -> int:
 def _listener_counts(plays: DataFrame, tasks: int, extra: Sequence[str] = ()) -> DataFrame:
     """Plays and distinct listeners at all three grains, one row per (day, track, play date, country, source).
 
-    The listeners are dealt out to ``tasks`` tasks. ``extra`` are columns that the track and play date determine,
+    The listeners are dealt out to ``tasks`` tasks in shares, and a share is counted where it is. ``extra`` are columns that the track and play date determine,
     carried along as keys.
     """
     track_day = [*TRACK_DAY, *extra]
     lf = F.col("engagement_style") == LEAN_FORWARD
     # A listener has few plays of a track in a day: counting them before the shuffle would only fill the memory.
     listeners = (
-        with_split_source(plays).repartition(tasks, *TRACK_DAY, "user_id")
-        .groupBy(*track_day, "user_id", "stream_source", "user_country_code", "user_country_name")
+        with_split_source(plays).withColumn("share", _listener_share()).repartition(tasks, *TRACK_DAY, "share")
+        .groupBy(*track_day, "share", "user_id", "stream_source", "user_country_code", "user_country_name")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(lf).alias("lf_plays"))
     )
     # The three windows ask for the same order of rows, so one shuffle and one sort serve them all.
     source, country, name = "stream_source", "user_country_code", "user_country_name"
-    in_day = Window.partitionBy(*track_day, "user_id").orderBy(source, country, name)
-    in_source = Window.partitionBy(*track_day, "user_id", source).orderBy(country, name)
-    in_group = Window.partitionBy(*track_day, "user_id", source, country).orderBy(name)
+    in_day = Window.partitionBy(*track_day, "share", "user_id").orderBy(source, country, name)
+    in_source = Window.partitionBy(*track_day, "share", "user_id", source).orderBy(country, name)
+    in_group = Window.partitionBy(*track_day, "share", "user_id", source, country).orderBy(name)
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.col("user_id").isNotNull()
     marked = listeners.select(
@@ -135,7 +138,7 @@ def _listener_counts(plays: DataFrame, tasks: int, extra: Sequence[str] = ()) ->
         (known & (F.row_number().over(in_source) == 1)).alias("first_in_source"),
         (known & (F.row_number().over(in_group) == 1)).alias("first_in_group"),
     )
-    named = marked.groupBy(*track_day, source, country, name).agg(
+    named = marked.groupBy(*track_day, "share", source, country, name).agg(
         F.sum("plays").alias("plays"),
         F.sum("lf_plays").alias("lf_plays"),
         F.count_if("first_in_group").alias("in_group"),

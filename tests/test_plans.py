@@ -97,3 +97,10 @@ def test_plays_are_counted_once_for_all_charts_of_many_report_dates(spark, tiny,
     for old, new in ((build.base(), kept.base()), (build.entries(regions=True), kept.entries(regions=True))):
         assert "Exchange hashpartitioning" not in plan(new)
         assert not new.isEmpty() and new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
+
+
+def test_listeners_are_shuffled_once_before_they_are_summed(spark, tiny):
+    """Every shuffle of a listener count has as many tasks as the plays call for, not as the session has by default."""
+    text = plan(archive.distinct_listeners(InputTables(spark, tiny).plays))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in line for line in shuffles)
