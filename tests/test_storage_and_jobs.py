@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -38,6 +39,20 @@ def test_overwrite_replaces_only_present_days(spark, tmp_path):
     assert rows(t) == [(1, "a", 1), (2, "x", 9), (3, "c", 3)]
 
 
+def test_files_hold_rows_in_the_order_asked_for(spark, tmp_path):
+    name = storage.unique_name("ordered")
+    t = storage.PartitionedTable(spark, name, str(tmp_path / name), SCHEMA, "partition_date", order=["k", "n"])
+    given = [(1 + i % 2, "cab"[i % 3], i * 7 % 10) for i in range(60)]
+    for rebalance in (True, False):
+        t.overwrite_partitions(frame(spark, given), rebalance=rebalance)
+        files = [pq.ParquetFile(f.removeprefix("file://")) for f in t.read().inputFiles()]
+        assert files and {f.metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+        for f in files:
+            stored = [(r["k"], r["n"]) for r in f.read().to_pylist()]
+            assert stored == sorted(stored)
+        assert rows(t) == sorted(given)
+
+
 def test_requested_day_without_rows_is_cleared(spark, tmp_path):
     t = table(spark, tmp_path, "t")
     t.overwrite_partitions(frame(spark, [(1, "a", 1), (2, "b", 2)]))
