@@ -93,15 +93,18 @@ def _listener_share() -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_SHARES)).cast("int")
 
 
-def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int) -> DataFrame:
+def _young_plays(plays: DataFrame, first_dates: DataFrame, horizon: int, tasks: int) -> DataFrame:
     """As ``with_track_age`` for single plays, with each track's listeners spread over several tasks.
 
     Every track's first day is there once for each share of its listeners, so that a track with a tenth of
-    all plays isn't joined in one task.
+    all plays isn't joined in one task. Plays and first days meet in ``tasks`` tasks, so that what one of them
+    reads and sorts doesn't grow with the feed.
     """
+    keys = ["isrc", "share"]
     dates = first_dates.select("*", F.explode(F.sequence(F.lit(0), F.lit(LISTENER_SHARES - 1))).alias("share"))
     age = F.datediff(F.col("stream_date"), F.col("first_stream_date")).cast("long")
-    joined = plays.withColumn("share", _listener_share()).join(dates, ["isrc", "share"]).drop("share")
+    dealt = plays.withColumn("share", _listener_share()).repartition(tasks, *keys)
+    joined = dealt.join(dates.repartition(tasks, *keys), keys).drop("share")
     return joined.withColumn("day_since_first_stream", age).where(F.col("day_since_first_stream") <= horizon)
 
 
@@ -180,8 +183,9 @@ def archive_rows(plays: DataFrame, first_dates: DataFrame, load_time: TimestampL
     ``with_day_listeners=False`` is the reduced form: it omits ``users_isrc_day``, the distinct count
     per track and day. A filter on ``day_since_first_stream`` reaches the plays before they are counted.
     """
-    young = _young_plays(plays, first_dates, horizon)
-    return _archive_select(_listener_counts(young, listener_tasks(plays), ["first_stream_date"]), load_time, with_day_listeners)
+    tasks = listener_tasks(plays)
+    young = _young_plays(plays, first_dates, horizon, tasks)
+    return _archive_select(_listener_counts(young, tasks, ["first_stream_date"]), load_time, with_day_listeners)
 
 
 def _sketch(column) -> Column:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import MAIN_FEED
+from cadence.operators import archive
 from cadence.operators.archive import archive_rows, first_stream_dates
 from cadence.operators.charts import trending_chart
 from cadence.operators.velocity import velocity_base
@@ -47,6 +49,14 @@ def test_hot_track_archive_counts(spark):
     assert [r[0] for r in day] == [expected]
 
 
+def test_plays_meet_first_days_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(archive, "PLAYS_PER_TASK", 1000)
+    hist = spark.createDataFrame([("HOT", D)], "isrc string, stream_date date")
+    rows = archive_rows(skewed_plays(spark), first_stream_dates(hist), "2024-05-01 00:00:00")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(isrc#\d+, share#\d+, (\d+)\)", plan)) == {"30"}
+
+
 def test_hot_track_leads_every_chart(spark):
     plays = skewed_plays(spark)
     resources = spark.range(501).select(
